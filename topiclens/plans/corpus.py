@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topiclens.operators import cleaning
+from topiclens.operators import cleaning, profiles
 from topiclens.sources import articles, metadata, scores, stoplist, tokens
 from topiclens.sources.tables import read_table
 
@@ -82,3 +82,20 @@ class Corpus:
     @cached_property
     def bags(self) -> DataFrame:
         return cleaning.lemma_bags(self.kept_lemmas)
+
+    # analysis over the deterministic stand-in mixtures
+    @cached_property
+    def stand_in_mixtures(self) -> DataFrame:
+        return profiles.stand_in_mixtures(self.bags)
+
+    @cached_property
+    def attached(self) -> DataFrame:
+        return profiles.attach_metadata(self.stand_in_mixtures, self.metadata)
+
+    @cached_property
+    def country_profile(self) -> DataFrame:
+        return profiles.topics_by_country(self.attached)
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return profiles.topics_by_month(self.attached)

@@ -8,9 +8,14 @@ whole tables it needs; only a top-k report keeps a limit.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topiclens.operators import cleaning
+from topiclens.operators import cleaning, clustering, features, profiles, scores, topics, trends
+from topiclens.plans import jobs, models
 from topiclens.plans.corpus import Corpus
+from topiclens.plans.models import CORPUS_MIN_DF, TopicSettings
+from topiclens.session import new_scratch_dir
+from topiclens.sources.lines import read_lines as read_text_lines
 from topiclens.sources import metadata as metadata_source
 from topiclens.sources import quarantine, tokens
 
@@ -136,3 +141,346 @@ def distinct_lemmas_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct lemmas before and after the filters, in one pass."""
     corpus = Corpus(spark, root)
     return cleaning.distinct_lemmas_approx(corpus.valid_tokens, corpus.stop_list)
+
+
+# ---------------------------------------------------------------- features
+def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Terms in at least min_df bags, most frequent first, with stable ids."""
+    return features.fit_vocabulary(Corpus(spark, root).bags, CORPUS_MIN_DF)
+
+
+def _tf(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
+    vocabulary = features.fit_vocabulary(corpus.bags, CORPUS_MIN_DF)
+    return features.term_frequencies(corpus.bags, vocabulary), vocabulary
+
+
+def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form raw document-term matrix over the vocabulary."""
+    return _tf(Corpus(spark, root))[0]
+
+
+def inverse_document_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed IDF of every vocabulary term over all bags."""
+    corpus = Corpus(spark, root)
+    return features.inverse_document_frequency(features.fit_vocabulary(corpus.bags, CORPUS_MIN_DF),
+                                               corpus.bags)
+
+
+def _tfidf(corpus: Corpus) -> DataFrame:
+    tf, vocabulary = _tf(corpus)
+    return features.tfidf_weights(tf, features.inverse_document_frequency(vocabulary, corpus.bags))
+
+
+def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Term counts weighted by IDF, before length normalisation."""
+    return _tfidf(Corpus(spark, root))
+
+
+def normalized_features(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF scaled to unit Euclidean length per article."""
+    return features.normalized_features(_tfidf(Corpus(spark, root)))
+
+
+def sample_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded Bernoulli half sample of the bag articles."""
+    return features.sample_documents(Corpus(spark, root).bags, 0.5, 0)
+
+
+def vocabulary_size_by_min_df(spark: SparkSession, root: str) -> DataFrame:
+    """Vocabulary size for each candidate min_df."""
+    return features.vocabulary_size_by_min_df(Corpus(spark, root).bags)
+
+
+# ---------------------------------------------------------------- topic models
+def _model(spark: SparkSession, root: str, settings: TopicSettings | None = None):
+    corpus = Corpus(spark, root)
+    return models.corpus_model(spark, root, corpus.bags, settings or TopicSettings())
+
+
+def fit_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic's normalised term distribution of the LDA model on sampled TF-IDF."""
+    trained = _model(spark, root)
+    return topics.topic_term_weights(trained.lda, trained.vocabulary)
+
+
+def fit_topics_on_counts(spark: SparkSession, root: str) -> DataFrame:
+    """As fit_topics, trained on raw term counts (300 iterations)."""
+    trained = _model(spark, root, TopicSettings(weighting="count", max_iter=300))
+    return topics.topic_term_weights(trained.lda, trained.vocabulary)
+
+
+def sweep_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Leading terms of one model per topic count 5, 10 and 15 on the same sample."""
+    result = None
+    for k in (5, 10, 15):
+        trained = _model(spark, root, TopicSettings(k=k))
+        terms = topics.leading_terms(trained.lda, trained.vocabulary, 10) \
+            .select(F.lit(k).alias("k"), "topic", "rank", "term", "weight")
+        result = terms if result is None else result.unionByName(terms)
+    return result
+
+
+def describe_topics(spark: SparkSession, root: str) -> DataFrame:
+    """The ten heaviest term ids and weights of each fitted topic."""
+    return topics.describe_topics(_model(spark, root).lda, 10)
+
+
+def infer_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Topic mixture of every bag article, sampled for training or not."""
+    trained = _model(spark, root)
+    return topics.infer_topics(trained.pipeline, Corpus(spark, root).bags)
+
+
+def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
+    """Largest mixture difference per article between a fitted and a reloaded model."""
+    corpus = Corpus(spark, root)
+    path = new_scratch_dir(spark, "reload-check")
+    fitted = models.train(corpus.bags, TopicSettings(max_iter=100), path)
+    reloaded = models.load(spark, path)
+    first = topics.infer_topics(fitted.pipeline, corpus.bags).withColumnRenamed("topics", "a")
+    second = topics.infer_topics(reloaded.pipeline, corpus.bags).withColumnRenamed("topics", "b")
+    diff = F.array_max(F.zip_with("a", "b", lambda x, y: F.abs(x - y)))
+    return first.join(second, "text_id").select("text_id", diff.alias("max_abs_diff"))
+
+
+# Prior grid reviewed by hand: document prior shape, topic-word prior, iterations.
+PRIOR_GRID = (
+    ("decreasing", 0.1, 100),
+    ("decreasing", 0.5, 100),
+    ("symmetric", 0.1, 100),
+    ("decreasing", 0.1, 300),
+)
+
+
+def sweep_priors(spark: SparkSession, root: str) -> DataFrame:
+    """Leading terms of topic models over a grid of priors and iteration counts."""
+    result = None
+    for shape, beta, iterations in PRIOR_GRID:
+        alpha = None if shape == "decreasing" else tuple([1.0 / topics.DEFAULT_K] * topics.DEFAULT_K)
+        settings = TopicSettings(max_iter=iterations, topic_concentration=beta, doc_concentration=alpha)
+        trained = _model(spark, root, settings)
+        label = f"alpha={shape} beta={beta} iterations={iterations}"
+        terms = topics.leading_terms(trained.lda, trained.vocabulary, 10) \
+            .select(F.lit(label).alias("config"), "topic", "rank", "term", "weight")
+        result = terms if result is None else result.unionByName(terms)
+    return result
+
+
+def topic_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Ten heaviest band lemmas of each stand-in topic, with weights and ranks."""
+    return topics.stand_in_topic_terms(Corpus(spark, root).band, 10)
+
+
+def topic_report(spark: SparkSession, root: str) -> DataFrame:
+    """The topic report written as a text file and read back with its line numbers."""
+    lines = topics.topic_report_lines(topics.stand_in_topic_terms(Corpus(spark, root).band, 10))
+    path = new_scratch_dir(spark, "topic-report")
+    topics.write_topic_report(lines, path)
+    return read_text_lines(spark, path).select(F.col("line_no").cast("int"), "line")
+
+
+# ---------------------------------------------------------------- profiles
+def widen_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Stand-in topic mixture of every bag, one column per topic."""
+    return profiles.widen_topics(Corpus(spark, root).stand_in_mixtures)
+
+
+def attach_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Stand-in mixtures with each article's word count, date, country and title."""
+    return Corpus(spark, root).attached
+
+
+def topics_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Mean stand-in topic shares per calendar month of publication."""
+    return Corpus(spark, root).monthly
+
+
+def topic_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Mean share of topic 8 per country."""
+    return profiles.topic_by_country(Corpus(spark, root).country_profile, 8)
+
+
+def compare_countries(spark: SparkSession, root: str) -> DataFrame:
+    """All countries ranked within each topic by mean share."""
+    return profiles.compare_countries(Corpus(spark, root).country_profile)
+
+
+def top_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 1000 US articles with the largest share of topic 8."""
+    return profiles.top_documents(Corpus(spark, root).attached, "US", 8, 1000)
+
+
+def top_documents_all_countries(spark: SparkSession, root: str) -> DataFrame:
+    """The ten leading articles of every topic in every country."""
+    return profiles.top_documents_all_countries(Corpus(spark, root).attached, 10)
+
+
+def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Articles, words, countries, date span, token rows and token articles."""
+    corpus = Corpus(spark, root)
+    return profiles.corpus_summary(corpus.metadata, corpus.token_lines)
+
+
+def articles_per_country_month(spark: SparkSession, root: str) -> DataFrame:
+    """Articles and words per country and month of publication."""
+    return profiles.articles_per_country_month(Corpus(spark, root).metadata)
+
+
+def late_article_report(spark: SparkSession, root: str) -> DataFrame:
+    """Articles filed in a shard of a later month than their publication."""
+    corpus = Corpus(spark, root)
+    return profiles.late_article_report(corpus.token_lines, corpus.metadata)
+
+
+def website_topic_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean stand-in topic shares per country and website."""
+    corpus = Corpus(spark, root)
+    return profiles.website_topic_profile(corpus.attached, corpus.metadata)
+
+
+# ---------------------------------------------------------------- trends
+def moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly series with trailing three-row means ma0..ma9."""
+    return trends.smoothed_topics(Corpus(spark, root).monthly, 3)
+
+
+def topic_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form smoothed series of all ten topics by month start."""
+    return trends.topic_trends(trends.smoothed_topics(Corpus(spark, root).monthly, 3))
+
+
+def topic_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every pair of raw monthly topic series."""
+    return trends.topic_correlation(Corpus(spark, root).monthly)
+
+
+def topic_correlation_smoothed(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every pair of smoothed monthly topic series."""
+    smoothed = trends.smoothed_topics(Corpus(spark, root).monthly, 3)
+    return trends.topic_correlation(smoothed, prefix="ma", complete_rows_only=True)
+
+
+def topic_variation(spark: SparkSession, root: str) -> DataFrame:
+    """Spread and mean of each topic's monthly series."""
+    return trends.topic_variation(Corpus(spark, root).monthly)
+
+
+def country_monthly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly topic-8 share per country with a trailing three-month mean."""
+    return trends.country_monthly_series(Corpus(spark, root).attached, 8, 3)
+
+
+# ---------------------------------------------------------------- clusters and scores
+TOPICS = [f"topic{i}" for i in range(10)]
+
+
+def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """k-means (k=5, best of five seeds) on the countries' unscaled topic profiles."""
+    return clustering.kmeans_clusters(Corpus(spark, root).country_profile, ["country"], TOPICS, 5)
+
+
+def project_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Country profiles on their first two centred principal components."""
+    return clustering.principal_components(Corpus(spark, root).country_profile, ["country"], TOPICS, 2)
+
+
+def cluster_map(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's two-dimensional position and k-means cluster."""
+    profile = Corpus(spark, root).country_profile
+    positions = clustering.principal_components(profile, ["country"], TOPICS, 2)
+    clusters = clustering.kmeans_clusters(profile, ["country"], TOPICS, 5)
+    return positions.join(clusters, "country").select("country", "pc1", "pc2", "cluster")
+
+
+def cluster_members(spark: SparkSession, root: str) -> DataFrame:
+    """Countries grouped by their largest stand-in topic, with group sizes."""
+    profile = Corpus(spark, root).country_profile
+    groups = profile.select("country", clustering.largest_topic(TOPICS).cast("int").alias("cluster"))
+    return clustering.cluster_members(groups, "country")
+
+
+def website_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """k-means on the topic profiles of websites with at least 20 articles."""
+    corpus = Corpus(spark, root)
+    sites = profiles.website_topic_profile(corpus.attached, corpus.metadata) \
+        .where(F.col("articles") >= 20)
+    return clustering.kmeans_clusters(sites, ["country", "website"], TOPICS, 5)
+
+
+def country_profile_with_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's press score next to its mean share of topic 8."""
+    corpus = Corpus(spark, root)
+    return scores.profile_with_scores(corpus.country_profile, corpus.country_scores, 8)
+
+
+def score_topic_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of press scores with each topic's mean share across countries."""
+    corpus = Corpus(spark, root)
+    return scores.score_topic_correlation(corpus.country_profile, corpus.country_scores)
+
+
+# ---------------------------------------------------------------- batch jobs
+def _run_paths(spark: SparkSession, name: str) -> jobs.StagePaths:
+    return jobs.StagePaths(new_scratch_dir(spark, name))
+
+
+def clean_corpus_to_bags(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaning job: stored lemma bags, malformed token rows quarantined."""
+    corpus = Corpus(spark, root)
+    return jobs.clean_corpus_to_bags(corpus.token_lines, corpus.stop_list, _run_paths(spark, "clean"))
+
+
+def build_topic_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature job over the stored bags: stored vectors, returned in long form."""
+    corpus = Corpus(spark, root)
+    paths = _run_paths(spark, "features")
+    bags = jobs.clean_corpus_to_bags(corpus.token_lines, corpus.stop_list, paths)
+    return jobs.build_topic_features(bags, paths, CORPUS_MIN_DF)
+
+
+def _trained_run(spark: SparkSession, root: str, name: str) -> jobs.StagePaths:
+    corpus = Corpus(spark, root)
+    paths = _run_paths(spark, name)
+    bags = jobs.clean_corpus_to_bags(corpus.token_lines, corpus.stop_list, paths)
+    jobs.build_topic_features(bags, paths, CORPUS_MIN_DF)
+    return paths
+
+
+def train_topic_models(spark: SparkSession, root: str) -> DataFrame:
+    """The training job: one saved model (k=10) on a half sample, with its leading terms."""
+    paths = _trained_run(spark, root, "train")
+    return jobs.train_topic_models(spark, paths, ks=(10,))
+
+
+def infer_article_topics(spark: SparkSession, root: str) -> DataFrame:
+    """The inference job: the saved model applied to every bag article."""
+    paths = _trained_run(spark, root, "infer")
+    jobs.train_topic_models(spark, paths, ks=(10,))
+    return jobs.infer_article_topics(spark.read.parquet(paths.bags), paths.model(10), paths)
+
+
+def country_and_month_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The profile job on stand-in mixtures: stored country profile and monthly series."""
+    corpus = Corpus(spark, root)
+    return jobs.country_and_month_profiles(corpus.stand_in_mixtures, corpus.metadata,
+                                           _run_paths(spark, "profiles"))
+
+
+def top_topic_articles_with_text(spark: SparkSession, root: str) -> DataFrame:
+    """The selection job: the 1000 US articles richest in topic 8, with their full text."""
+    corpus = Corpus(spark, root)
+    return jobs.top_topic_articles_with_text(corpus.stand_in_mixtures, corpus.metadata, corpus.text_lines,
+                                             _run_paths(spark, "top-articles"))
+
+
+def corpus_topic_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Token tables to per-country profiles of a freshly fitted ten-topic model."""
+    corpus = Corpus(spark, root)
+    return jobs.corpus_topic_analysis(corpus.token_lines, corpus.stop_list, corpus.metadata,
+                                      _run_paths(spark, "analysis"), k=10, seed=0, min_df=CORPUS_MIN_DF)
+
+
+def notebook_sample_run(spark: SparkSession, root: str) -> DataFrame:
+    """The trial run: cleaning, features and a 100-iteration model on all bags."""
+    corpus = Corpus(spark, root)
+    return jobs.notebook_sample_run(corpus.token_lines, corpus.stop_list, _run_paths(spark, "trial"))
