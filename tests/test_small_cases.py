@@ -138,3 +138,9 @@ def test_country_scores(spark):
                     (5, "AA", Decimal("9.50"))]
     latest = {r.country: r.freedom for r in scores.latest_scores(scores.read_country_scores(lines)).collect()}
     assert latest == {"AA": Decimal("9.50"), "CC": Decimal("27.80")}
+
+
+def test_label_topics(spark):
+    from topiclens.operators.profiles import label_topics
+    df = spark.createDataFrame([("US", 0.1, 0.9)], "country string, topic0 double, topic1 double")
+    assert label_topics(df, ["law", "sport"]).columns == ["country", "law", "sport"]

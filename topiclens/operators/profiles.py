@@ -70,6 +70,16 @@ def website_topic_profile(attached: DataFrame, metadata: DataFrame, k: int = DEF
     return with_site.groupBy("country", "website").agg(F.count("*").alias("articles"), *_topic_means(k))
 
 
+def label_topics(df: DataFrame, labels: list[str], prefix: str = "topic") -> DataFrame:
+    """Rename ``topic0``, ``topic1``, ... to human labels given by topic position.
+
+    Labels belong to one fitted model, so they are always the caller's.
+    """
+    present = [c for c in df.columns if c.startswith(prefix) and c[len(prefix):].isdigit()]
+    mapping = {c: labels[int(c[len(prefix):])] for c in present if int(c[len(prefix):]) < len(labels)}
+    return df.withColumnsRenamed(mapping)
+
+
 def topic_by_country(profile: DataFrame, topic: int = 8) -> DataFrame:
     """(country, share): one topic across countries."""
     return profile.select("country", F.col(f"topic{topic}").alias("share"))

@@ -26,6 +26,7 @@ from topiclens.functions.shards import shard_country
 from topiclens.operators import cleaning, features, profiles, topics
 from topiclens.sources import articles as article_source
 from topiclens.sources import quarantine, tokens
+from topiclens.sources.stages import rewrite_stage
 
 
 @dataclass(frozen=True)
@@ -42,18 +43,13 @@ class StagePaths:
         return f"{self.root.rstrip('/')}/models/k={k}"
 
 
-def _overwrite(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def clean_corpus_to_bags(token_lines: DataFrame, stop_list: DataFrame, paths: StagePaths,
                          low: float = cleaning.LOW_QUANTILE, high: float = cleaning.HIGH_QUANTILE,
                          relative_error: float | None = None) -> DataFrame:
     """Token table -> quarantined malformed rows and one stored lemma bag per article."""
     quarantine.write_quarantine(quarantine.malformed_rows(tokens=token_lines), paths.token_quarantine)
     valid = tokens.valid_tokens(token_lines)
-    freq = _overwrite(cleaning.lemma_frequencies(valid, stop_list), paths.lemma_frequencies)
+    freq = rewrite_stage(cleaning.lemma_frequencies(valid, stop_list), paths.lemma_frequencies)
     cutoffs = cleaning.frequency_cutoffs(freq, low, high, relative_error)
     kept = cleaning.retention(freq, cutoffs).first()
     print(f"Number of lemmas left: {kept['kept']}")
@@ -61,7 +57,7 @@ def clean_corpus_to_bags(token_lines: DataFrame, stop_list: DataFrame, paths: St
     print(f"Percentage of lemmas left: {kept['pct'] if kept['pct'] is not None else float('nan'):f}")
     band = cleaning.frequency_band(freq, cutoffs)
     filtered = cleaning.filter_tokens(valid, stop_list)
-    return _overwrite(cleaning.lemma_bags(cleaning.keep_lemmas(filtered, band)), paths.bags)
+    return rewrite_stage(cleaning.lemma_bags(cleaning.keep_lemmas(filtered, band)), paths.bags)
 
 
 def build_topic_features(bags: DataFrame, paths: StagePaths, min_df: int = features.DEFAULT_MIN_DF,
@@ -71,13 +67,13 @@ def build_topic_features(bags: DataFrame, paths: StagePaths, min_df: int = featu
     Fails when no term reaches ``min_df``.
     """
     vocabulary = features.require_terms(
-        _overwrite(features.fit_vocabulary(bags, min_df, max_size), paths.vocabulary))
+        rewrite_stage(features.fit_vocabulary(bags, min_df, max_size), paths.vocabulary))
     pipeline = features.feature_pipeline(bags, features.vocabulary_terms(vocabulary))
     pipeline.write().overwrite().save(paths.feature_pipeline)
-    _overwrite(features.vector_features(pipeline, bags), paths.features)
+    rewrite_stage(features.vector_features(pipeline, bags), paths.features)
     tf = features.term_frequencies(bags, vocabulary)
     weights = features.tfidf_weights(tf, features.inverse_document_frequency(vocabulary, bags))
-    return _overwrite(features.normalized_features(weights), paths.features_long)
+    return rewrite_stage(features.normalized_features(weights), paths.features_long)
 
 
 def train_topic_models(spark: SparkSession, paths: StagePaths, ks=(10,), max_iter: int = 1000,
@@ -114,15 +110,18 @@ def train_topic_models(spark: SparkSession, paths: StagePaths, ks=(10,), max_ite
 def infer_article_topics(bags: DataFrame, model_path: str, paths: StagePaths) -> DataFrame:
     """Bags + saved model folder -> stored topic mixture of every article with a bag."""
     model = PipelineModel.load(model_path)
-    return _overwrite(topics.infer_topics(model, bags), paths.mixtures)
+    return rewrite_stage(topics.infer_topics(model, bags), paths.mixtures)
 
 
 def country_and_month_profiles(mixtures: DataFrame, metadata: DataFrame, paths: StagePaths,
                                k: int = profiles.DEFAULT_K) -> DataFrame:
     """Mixtures + metadata -> stored country profile and monthly series; returns the country profile."""
-    attached = profiles.attach_metadata(mixtures, metadata)
-    _overwrite(profiles.topics_by_month(attached, k), paths.monthly_series)
-    return _overwrite(profiles.topics_by_country(attached, k), paths.country_profile)
+    attached = profiles.attach_metadata(mixtures, metadata).persist()
+    try:
+        rewrite_stage(profiles.topics_by_month(attached, k), paths.monthly_series)
+        return rewrite_stage(profiles.topics_by_country(attached, k), paths.country_profile)
+    finally:
+        attached.unpersist()
 
 
 def top_topic_articles_with_text(mixtures: DataFrame, metadata: DataFrame, text_lines: DataFrame,
@@ -139,7 +138,7 @@ def top_topic_articles_with_text(mixtures: DataFrame, metadata: DataFrame, text_
     texts = article_source.parse_articles(country_lines)
     result = texts.join(F.broadcast(selected.select("text_id", "pub_date")), "text_id") \
         .select("text_id", "pub_date", "text")
-    return _overwrite(result, paths.top_articles)
+    return rewrite_stage(result, paths.top_articles)
 
 
 def corpus_topic_analysis(token_lines: DataFrame, stop_list: DataFrame, metadata: DataFrame,

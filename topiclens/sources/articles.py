@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.functions.text import ARTICLE_LINE_PATTERN
+from topiclens.sources.lines import read_lines
 
 
 def _well_formed():
@@ -25,3 +26,9 @@ def malformed_articles(lines: DataFrame) -> DataFrame:
     return lines.where(~_well_formed()).select(
         F.lit("text_lines").alias("input"), "shard", "line_no",
         F.lit("bad_article_line").alias("reason"), "line")
+
+
+def read_article_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Article text files as (shard, line_no, line); select one country with a glob such as
+    ``text/*-*-us/*`` so other countries' files are never opened."""
+    return read_lines(spark, paths)

@@ -8,10 +8,11 @@ to one of the first n lines of the whole input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.functions.text import is_id_number, parse_short_date, tab_fields
+from topiclens.sources.lines import read_lines
 
 METADATA_COLUMNS = ["text_id", "n_words", "pub_date", "country", "website", "url", "title"]
 
@@ -97,3 +98,8 @@ def article_metadata(lines: DataFrame, header_rows: int = 3, keep_position: bool
     latest = latest_per_article(parse_sources(lines, header_rows, keep_position=True))
     columns = (["shard", "line_no"] if keep_position else []) + METADATA_COLUMNS
     return latest.select(*columns)
+
+
+def read_metadata_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Metadata text files as (shard, line_no, line), ready for the parsers above."""
+    return read_lines(spark, paths)

@@ -18,8 +18,9 @@ TOKEN_COLUMNS = ["text_id", "seq", "word", "lemma", "pos"]
 
 
 def _is_valid(tokens: DataFrame) -> Column:
-    return (F.col("text_id").isNotNull() & F.col("seq").isNotNull() & F.col("word").isNotNull()
-            & F.col("lemma").isNotNull() & F.col("pos").isNotNull())
+    """word, lemma and pos present (ids are never NULL in a token table; the file
+    reader maps an unreadable line to missing fields, so the same test holds)."""
+    return F.col("word").isNotNull() & F.col("lemma").isNotNull() & F.col("pos").isNotNull()
 
 
 def valid_tokens(tokens: DataFrame, keep_shard: bool = False) -> DataFrame:
@@ -43,15 +44,19 @@ def read_token_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read tab-separated token files (five fields, no quoting) into token rows.
 
     Short lines leave the missing fields NULL, so they fail validation;
-    fields after the fifth are ignored; non-numeric ids become NULL.
+    fields after the fifth are ignored; a line whose id or position is not
+    a number keeps no word, lemma or tag, so it fails validation too.
     """
     fields = tab_fields("value")
+    text_id = F.get(fields, 0).try_cast("bigint")
+    seq = F.get(fields, 1).try_cast("bigint")
+    readable = text_id.isNotNull() & seq.isNotNull()
     return spark.read.text(paths).select(
-        F.get(fields, 0).try_cast("bigint").alias("text_id"),
-        F.get(fields, 1).try_cast("bigint").alias("seq"),
-        F.get(fields, 2).alias("word"),
-        F.get(fields, 3).alias("lemma"),
-        F.get(fields, 4).alias("pos"),
+        text_id.alias("text_id"),
+        seq.alias("seq"),
+        F.when(readable, F.get(fields, 2)).alias("word"),
+        F.when(readable, F.get(fields, 3)).alias("lemma"),
+        F.when(readable, F.get(fields, 4)).alias("pos"),
         F.regexp_extract(F.col("_metadata.file_path"), SHARD_FROM_PATH, 1).alias("shard"),
     )
 
