@@ -113,8 +113,16 @@ def keep_lemmas(filtered: DataFrame, band: DataFrame) -> DataFrame:
 
 
 def lemma_bags(kept: DataFrame) -> DataFrame:
-    """One row per article: all its kept lemmas, sorted by code point, duplicates kept."""
-    return kept.groupBy("text_id").agg(F.sort_array(F.collect_list("lemma")).alias("lemmas"))
+    """One row per article: all its kept lemmas, sorted by code point, duplicates kept.
+
+    Occurrences are first counted per (article, lemma), combining map-side,
+    so even an article holding a third of all tokens ships one row per
+    distinct lemma and task; the bag is expanded from the sorted counts.
+    """
+    counts = kept.groupBy("text_id", "lemma").agg(F.count("*").alias("n"))
+    sorted_counts = F.array_sort(F.collect_list(F.struct("lemma", "n")))
+    expanded = F.flatten(F.transform(sorted_counts, lambda e: F.array_repeat(e["lemma"], e["n"].cast("int"))))
+    return counts.groupBy("text_id").agg(expanded.alias("lemmas"))
 
 
 def top_lemmas(freq: DataFrame, n: int = 20) -> DataFrame:

@@ -86,7 +86,7 @@ def load(spark: SparkSession, path: str) -> TrainedModel:
     return TrainedModel(PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/vocabulary"), path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -115,6 +115,6 @@ def model_key(root: str, settings: TopicSettings) -> str:
 def corpus_model(spark: SparkSession, root: str, bags: DataFrame, settings: TopicSettings) -> TrainedModel:
     """The model for a corpus folder and settings: loaded if saved before, else trained and saved."""
     path = f"{scratch_root(spark)}/models/{model_key(root, settings)}"
-    if _exists(spark, f"{path}/pipeline/metadata"):
+    if path_exists(spark, f"{path}/pipeline/metadata"):
         return load(spark, path)
     return train(bags, settings, path)

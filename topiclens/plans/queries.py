@@ -14,7 +14,7 @@ from topiclens.operators import cleaning, clustering, features, profiles, scores
 from topiclens.plans import jobs, models
 from topiclens.plans.corpus import Corpus
 from topiclens.plans.models import CORPUS_MIN_DF, TopicSettings
-from topiclens.session import new_scratch_dir
+from topiclens.session import new_scratch_dir, scratch_root
 from topiclens.sources.lines import read_lines as read_text_lines
 from topiclens.sources import metadata as metadata_source
 from topiclens.sources import quarantine, tokens
@@ -210,14 +210,9 @@ def fit_topics_on_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sweep_topics(spark: SparkSession, root: str) -> DataFrame:
-    """Leading terms of one model per topic count 5, 10 and 15 on the same sample."""
-    result = None
-    for k in (5, 10, 15):
-        trained = _model(spark, root, TopicSettings(k=k))
-        terms = topics.leading_terms(trained.lda, trained.vocabulary, 10) \
-            .select(F.lit(k).alias("k"), "topic", "rank", "term", "weight")
-        result = terms if result is None else result.unionByName(terms)
-    return result
+    """Leading terms of one model per topic count 5, 10 and 15, on features built once."""
+    paths = _trained_run(spark, root, "sweep")
+    return jobs.train_topic_models(spark, paths, ks=(5, 10, 15))
 
 
 def describe_topics(spark: SparkSession, root: str) -> DataFrame:
@@ -446,16 +441,28 @@ def _trained_run(spark: SparkSession, root: str, name: str) -> jobs.StagePaths:
     return paths
 
 
+def _chain_paths(spark: SparkSession, root: str) -> jobs.StagePaths:
+    """The stage folder shared by the train and inference jobs of one corpus in this session."""
+    return jobs.StagePaths(f"{scratch_root(spark)}/chain-{models.model_key(root, TopicSettings())}")
+
+
 def train_topic_models(spark: SparkSession, root: str) -> DataFrame:
     """The training job: one saved model (k=10) on a half sample, with its leading terms."""
-    paths = _trained_run(spark, root, "train")
+    corpus = Corpus(spark, root)
+    paths = _chain_paths(spark, root)
+    bags = jobs.clean_corpus_to_bags(corpus.token_lines, corpus.stop_list, paths)
+    jobs.build_topic_features(bags, paths, CORPUS_MIN_DF)
     return jobs.train_topic_models(spark, paths, ks=(10,))
 
 
 def infer_article_topics(spark: SparkSession, root: str) -> DataFrame:
-    """The inference job: the saved model applied to every bag article."""
-    paths = _trained_run(spark, root, "infer")
-    jobs.train_topic_models(spark, paths, ks=(10,))
+    """The inference job: the model saved by the training job applied to every bag article.
+
+    Runs the training job first when no model has been saved for this corpus.
+    """
+    paths = _chain_paths(spark, root)
+    if not models.path_exists(spark, f"{paths.model(10)}/metadata"):
+        train_topic_models(spark, root).collect()
     return jobs.infer_article_topics(spark.read.parquet(paths.bags), paths.model(10), paths)
 
 
@@ -484,3 +491,9 @@ def notebook_sample_run(spark: SparkSession, root: str) -> DataFrame:
     """The trial run: cleaning, features and a 100-iteration model on all bags."""
     corpus = Corpus(spark, root)
     return jobs.notebook_sample_run(corpus.token_lines, corpus.stop_list, _run_paths(spark, "trial"))
+
+
+def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The malformed input rows themselves, with input, file, line number and reason."""
+    corpus = Corpus(spark, root)
+    return quarantine.malformed_rows(corpus.token_lines, corpus.source_lines, corpus.text_lines)

@@ -70,7 +70,7 @@ def read_lemma_frequencies(spark: SparkSession, counts_table: str) -> DataFrame:
 
 def start_monthly_token_counts(spark: SparkSession, landing: str, metadata: DataFrame, counts_table: str,
                                checkpoint: str, lateness_months: int = 3,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, salts: int = 16) -> StreamingQuery:
     """Tokens per country and publication month, counting articles filed up to L months late.
 
     A token counts when its article has metadata and its shard's collection
@@ -80,10 +80,16 @@ def start_monthly_token_counts(spark: SparkSession, landing: str, metadata: Data
     behind the newest shard is dropped.
     """
     stream = file_stream(spark, landing, "wlp_tokens")
-    valid = token_source.valid_tokens(stream, keep_shard=True)
-    meta = metadata.select("text_id", "country", "pub_date")
+    valid = token_source.valid_tokens(stream, keep_shard=True) \
+        .withColumn("salt", F.pmod(F.col("seq"), F.lit(salts)).cast("int"))
+    # Adaptive skew handling is off inside micro-batches, so the join key is
+    # salted: each token takes one of ``salts`` copies of its article's
+    # metadata row, spreading an article with a third of all rows over
+    # ``salts`` tasks.
+    meta = metadata.select("text_id", "country", "pub_date") \
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     collected = shard_month_start("shard")
-    joined = (valid.join(meta, "text_id")
+    joined = (valid.join(meta, ["text_id", "salt"])
               .withColumn("collected", collected.cast("timestamp"))
               .where(F.col("collected").isNotNull()
                      & (months_between_starts(collected, F.col("pub_date")) <= lateness_months)))
