@@ -111,3 +111,16 @@ def test_long_form_features_equal_ml_vectors(spark, small_root):
                 got[(row.text_id, int(index))] = value
     assert got.keys() == expected.keys()
     assert np.allclose([got[k] for k in expected], [expected[k] for k in expected], atol=1e-12)
+
+
+def test_fit_repeats_for_a_fixed_seed_and_partitioning(spark, small_root):
+    bags = queries.lemma_bags(spark, small_root)
+    vocabulary = fe.fit_vocabulary(bags, 2)
+    pipeline = fe.feature_pipeline(bags, fe.vocabulary_terms(vocabulary))
+    vectors = fe.vector_features(pipeline, bags).where(fe.sample_condition("text_id", 0.5, 0))
+    runs = []
+    for _ in range(2):
+        train = tp.training_set(vectors, partitions=2)
+        runs.append(tp.fit_topics(train, 4, 30, seed=11).topicsMatrix().toArray())
+        train.unpersist()
+    assert np.allclose(runs[0], runs[1], atol=1e-9)

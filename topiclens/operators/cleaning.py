@@ -112,6 +112,27 @@ def keep_lemmas(filtered: DataFrame, band: DataFrame) -> DataFrame:
     return filtered.join(band.select("lemma"), "lemma", "left_semi").select("text_id", "lemma")
 
 
+def article_lemma_counts(rows: DataFrame) -> DataFrame:
+    """(text_id, lemma, n): occurrences per article and lemma, combined map-side.
+
+    Far smaller than the token rows; both the corpus-wide lemma counts and
+    the bags derive from it, so a job scans the tokens once.
+    """
+    return rows.groupBy("text_id", "lemma").agg(F.count("*").alias("n"))
+
+
+def frequencies_from_counts(counts: DataFrame) -> DataFrame:
+    """Corpus-wide (lemma, count) from per-article counts."""
+    return counts.groupBy("lemma").agg(F.sum("n").alias("count"))
+
+
+def bags_from_counts(counts: DataFrame) -> DataFrame:
+    """One sorted bag per article, expanded from its (lemma, n) counts."""
+    sorted_counts = F.array_sort(F.collect_list(F.struct("lemma", "n")))
+    expanded = F.flatten(F.transform(sorted_counts, lambda e: F.array_repeat(e["lemma"], e["n"].cast("int"))))
+    return counts.groupBy("text_id").agg(expanded.alias("lemmas"))
+
+
 def lemma_bags(kept: DataFrame) -> DataFrame:
     """One row per article: all its kept lemmas, sorted by code point, duplicates kept.
 
@@ -119,10 +140,7 @@ def lemma_bags(kept: DataFrame) -> DataFrame:
     so even an article holding a third of all tokens ships one row per
     distinct lemma and task; the bag is expanded from the sorted counts.
     """
-    counts = kept.groupBy("text_id", "lemma").agg(F.count("*").alias("n"))
-    sorted_counts = F.array_sort(F.collect_list(F.struct("lemma", "n")))
-    expanded = F.flatten(F.transform(sorted_counts, lambda e: F.array_repeat(e["lemma"], e["n"].cast("int"))))
-    return counts.groupBy("text_id").agg(expanded.alias("lemmas"))
+    return bags_from_counts(article_lemma_counts(kept))
 
 
 def top_lemmas(freq: DataFrame, n: int = 20) -> DataFrame:

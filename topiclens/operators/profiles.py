@@ -80,6 +80,23 @@ def label_topics(df: DataFrame, labels: list[str], prefix: str = "topic") -> Dat
     return df.withColumnsRenamed(mapping)
 
 
+def dominant_topic_share(attached: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """(country, topic, articles, share): how often each topic leads an article's mixture.
+
+    An article's leading topic is its largest share, the smallest index on
+    ties; share is the fraction of the country's articles led by the topic.
+    Counts combine map-side; the per-country totals come from the same
+    aggregate through a window over at most k rows per country.
+    """
+    mixture = F.col("topic")
+    top = F.array_max(mixture)
+    leading = F.array_position(mixture, top) - 1
+    counts = attached.where(mixture.isNotNull() & (F.size(mixture) > 0)) \
+        .groupBy("country", leading.cast("int").alias("topic")).agg(F.count("*").alias("articles"))
+    total = F.sum("articles").over(Window.partitionBy("country"))
+    return counts.select("country", "topic", "articles", (F.col("articles") / total).alias("share"))
+
+
 def topic_by_country(profile: DataFrame, topic: int = 8) -> DataFrame:
     """(country, share): one topic across countries."""
     return profile.select("country", F.col(f"topic{topic}").alias("share"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,18 +47,28 @@ class StagePaths:
 def clean_corpus_to_bags(token_lines: DataFrame, stop_list: DataFrame, paths: StagePaths,
                          low: float = cleaning.LOW_QUANTILE, high: float = cleaning.HIGH_QUANTILE,
                          relative_error: float | None = None) -> DataFrame:
-    """Token table -> quarantined malformed rows and one stored lemma bag per article."""
+    """Token table -> quarantined malformed rows and one stored lemma bag per article.
+
+    The filtered tokens are reduced once to per-article lemma counts, kept
+    for the job; the lemma frequencies and the bags both come from them, so
+    the token columns are scanned once (plus a null-filtered scan for the
+    quarantine, which Parquet statistics mostly skip).
+    """
     quarantine.write_quarantine(quarantine.malformed_rows(tokens=token_lines), paths.token_quarantine)
-    valid = tokens.valid_tokens(token_lines)
-    freq = rewrite_stage(cleaning.lemma_frequencies(valid, stop_list), paths.lemma_frequencies)
-    cutoffs = cleaning.frequency_cutoffs(freq, low, high, relative_error)
-    kept = cleaning.retention(freq, cutoffs).first()
-    print(f"Number of lemmas left: {kept['kept']}")
-    print(f"Total number of lemmas: {kept['total']}")
-    print(f"Percentage of lemmas left: {kept['pct'] if kept['pct'] is not None else float('nan'):f}")
-    band = cleaning.frequency_band(freq, cutoffs)
-    filtered = cleaning.filter_tokens(valid, stop_list)
-    return rewrite_stage(cleaning.lemma_bags(cleaning.keep_lemmas(filtered, band)), paths.bags)
+    filtered = cleaning.filter_tokens(tokens.valid_tokens(token_lines), stop_list)
+    counts = cleaning.article_lemma_counts(filtered).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        freq = rewrite_stage(cleaning.frequencies_from_counts(counts), paths.lemma_frequencies)
+        cutoffs = cleaning.frequency_cutoffs(freq, low, high, relative_error)
+        kept = cleaning.retention(freq, cutoffs).first()
+        print(f"Number of lemmas left: {kept['kept']}")
+        print(f"Total number of lemmas: {kept['total']}")
+        print(f"Percentage of lemmas left: {kept['pct'] if kept['pct'] is not None else float('nan'):f}")
+        band = cleaning.frequency_band(freq, cutoffs)
+        kept_counts = counts.join(band.select("lemma"), "lemma", "left_semi")
+        return rewrite_stage(cleaning.bags_from_counts(kept_counts), paths.bags)
+    finally:
+        counts.unpersist()
 
 
 def build_topic_features(bags: DataFrame, paths: StagePaths, min_df: int = features.DEFAULT_MIN_DF,

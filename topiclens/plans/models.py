@@ -23,10 +23,11 @@ from topiclens.operators import features as fe
 from topiclens.operators import topics as tp
 from topiclens.session import scratch_root
 
-# The reference corpus has about 5.3 million articles and uses min_df = 200;
-# the same share of a corpus of a few thousand articles is below one, and
-# 200 empties the vocabulary.  Queries over a corpus folder use 5, the
-# smallest value that keeps a useful vocabulary at every given scale.
+# min_df = 200 is sized for corpora of millions of articles; on a corpus of
+# a few thousand articles no frequency-band term reaches it and the
+# vocabulary is empty.  Queries over a corpus folder use 5, the smallest
+# value that keeps a useful vocabulary at every size tried
+# (vocabulary_size_by_min_df shows the sizes per threshold).
 CORPUS_MIN_DF = 5
 
 

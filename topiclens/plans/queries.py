@@ -497,3 +497,8 @@ def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
     """The malformed input rows themselves, with input, file, line number and reason."""
     corpus = Corpus(spark, root)
     return quarantine.malformed_rows(corpus.token_lines, corpus.source_lines, corpus.text_lines)
+
+
+def dominant_topic_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, the share of articles whose largest stand-in topic is each topic."""
+    return profiles.dominant_topic_share(Corpus(spark, root).attached)
