@@ -122,5 +122,4 @@ def test_fit_repeats_for_a_fixed_seed_and_partitioning(spark, small_root):
     for _ in range(2):
         train = tp.training_set(vectors, partitions=2)
         runs.append(tp.fit_topics(train, 4, 30, seed=11).topicsMatrix().toArray())
-        train.unpersist()
     assert np.allclose(runs[0], runs[1], atol=1e-9)

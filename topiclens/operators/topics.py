@@ -3,13 +3,12 @@
 The model is Spark ML's online variational Bayes LDA.  Only model-sized
 state reaches the driver: the k-by-vocabulary topic matrix, broadcast by
 Spark to every iteration's tasks.  The training set is repartitioned by
-text_id into a fixed number of partitions, sorted and cached, so a fixed
-seed repeats the same fit.
+text_id into a fixed number of partitions and sorted, so a fixed seed
+repeats the same fit; Spark ML caches it across iterations.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -50,17 +49,18 @@ def topic_model(k: int = DEFAULT_K, max_iter: int = DEFAULT_ITERATIONS, seed: in
 
 
 def training_set(features: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Fixed partitioning and order for a repeatable fit, cached across iterations.
+    """Fixed partitioning and order for a repeatable fit.
 
     Without an explicit count, partitions follow the number of documents
     (one per ``DOCS_PER_TRAINING_PARTITION``), so the same input always
-    gets the same partitioning.
+    gets the same partitioning.  The result is deliberately not cached:
+    Spark ML then caches the decoded (id, vector) pairs itself for the
+    iterations, which is faster than re-reading cached rows every time.
     """
     if partitions is None:
         documents = features.count()
         partitions = max(1, -(-documents // DOCS_PER_TRAINING_PARTITION))
-    return (features.repartition(partitions, "text_id").sortWithinPartitions("text_id")
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    return features.repartition(partitions, "text_id").sortWithinPartitions("text_id")
 
 
 def fit_topics(train: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_ITERATIONS,

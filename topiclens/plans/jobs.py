@@ -92,8 +92,8 @@ def train_topic_models(spark: SparkSession, paths: StagePaths, ks=(10,), max_ite
                        report_terms: int = 10, **settings) -> DataFrame:
     """Stored vectors -> one saved model per k (feature stages included) and its leading terms.
 
-    The sampled training set is partitioned, sorted and cached once and
-    reused for every k.  Each topic's leading terms are printed as a
+    The sampled training set is partitioned and sorted once and reused for
+    every k.  Each topic's leading terms are printed as a
     two-line report and returned as (k, topic, rank, term, weight).
     """
     vocabulary = spark.read.parquet(paths.vocabulary)
@@ -103,18 +103,15 @@ def train_topic_models(spark: SparkSession, paths: StagePaths, ks=(10,), max_ite
         vectors = vectors.where(features.sample_condition("text_id", sample_fraction, sample_seed))
     training = topics.training_set(vectors)
     results = None
-    try:
-        for k in ks:
-            lda = topics.fit_topics(training, k, max_iter, seed, **settings)
-            PipelineModel(stages=[*feature_stages, lda]).write().overwrite().save(paths.model(k))
-            terms = topics.leading_terms(lda, vocabulary, report_terms).persist()
-            print(f"Number of topics {k}:")
-            for row in topics.topic_report_lines(terms).orderBy("line_no").collect():
-                print(row["line"])
-            terms = terms.select(F.lit(k).alias("k"), "topic", "rank", "term", "weight")
-            results = terms if results is None else results.unionByName(terms)
-    finally:
-        training.unpersist()
+    for k in ks:
+        lda = topics.fit_topics(training, k, max_iter, seed, **settings)
+        PipelineModel(stages=[*feature_stages, lda]).write().overwrite().save(paths.model(k))
+        terms = topics.leading_terms(lda, vocabulary, report_terms).persist()
+        print(f"Number of topics {k}:")
+        for row in topics.topic_report_lines(terms).orderBy("line_no").collect():
+            print(row["line"])
+        terms = terms.select(F.lit(k).alias("k"), "topic", "rank", "term", "weight")
+        results = terms if results is None else results.unionByName(terms)
     return results
 
 

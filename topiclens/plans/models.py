@@ -70,14 +70,10 @@ def train(bags: DataFrame, settings: TopicSettings, path: str) -> TrainedModel:
     vectors = fe.vector_features(features, bags)
     if settings.sample_fraction is not None:
         vectors = vectors.where(fe.sample_condition("text_id", settings.sample_fraction, settings.sample_seed))
-    training = tp.training_set(vectors)
-    try:
-        lda = tp.fit_topics(
-            training, settings.k, settings.max_iter, settings.seed,
-            topic_concentration=settings.topic_concentration,
-            doc_concentration=list(settings.doc_concentration) if settings.doc_concentration else None)
-    finally:
-        training.unpersist()
+    lda = tp.fit_topics(
+        tp.training_set(vectors), settings.k, settings.max_iter, settings.seed,
+        topic_concentration=settings.topic_concentration,
+        doc_concentration=list(settings.doc_concentration) if settings.doc_concentration else None)
     pipeline = PipelineModel(stages=[*features.stages, lda])
     pipeline.write().overwrite().save(f"{path}/pipeline")
     return TrainedModel(pipeline, vocabulary, path)
