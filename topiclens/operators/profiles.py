@@ -121,6 +121,31 @@ def compare_countries(profile: DataFrame, countries: list[str] | None = None,
         "topic", "country", "share", F.rank().over(ranking).cast("int").alias("rank"))
 
 
+def filter_country(df: DataFrame, country: str) -> DataFrame:
+    """Rows of one country; the comparison is exact ('us' is not 'US')."""
+    return df.where(F.col("country") == F.lit(country))
+
+
+def country_documents(mixtures: DataFrame, metadata: DataFrame, country: str) -> DataFrame:
+    """One country's mixtures with their publication dates."""
+    return attach_metadata(mixtures, filter_country(metadata, country), columns=("pub_date", "country"))
+
+
+def attach_text(selected: DataFrame, articles: DataFrame) -> DataFrame:
+    """Full text of selected articles: (text_id, pub_date, text), one row per matching text line.
+
+    ``selected`` is a bounded selection (a top-n), so it is broadcast to the
+    article lines instead of shuffling them.
+    """
+    return articles.join(F.broadcast(selected.select("text_id", "pub_date")), "text_id") \
+        .select("text_id", "pub_date", "text")
+
+
+def preview(df: DataFrame, keys: list[str], n: int = 20) -> DataFrame:
+    """The first n rows in key order, for looking at a table."""
+    return df.orderBy(*keys).limit(n)
+
+
 def top_documents(attached: DataFrame, country: str = "US", topic: int = 8, n: int = 1000) -> DataFrame:
     """(rank, text_id, pub_date, share): one country's n articles with the largest share of a topic.
 
@@ -128,7 +153,7 @@ def top_documents(attached: DataFrame, country: str = "US", topic: int = 8, n: i
     """
     share = F.col("topic")[topic]
     order = [F.desc("share"), F.asc("text_id")]
-    top = (attached.where(F.col("country") == F.lit(country))
+    top = (filter_country(attached, country)
            .select("text_id", "pub_date", share.alias("share")).orderBy(*order).limit(n))
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "text_id", "pub_date", "share")

@@ -97,10 +97,14 @@ def leading_terms(model: LDAModel, vocabulary: DataFrame, n: int = 10) -> DataFr
             .join(terms, "term_id").select("topic", "rank", "term", "weight"))
 
 
+def topics_array(vector_column: str = "topicDistribution"):
+    """An ML vector as array<double>, indexable by topic; runs in the JVM."""
+    return vector_to_array(vector_column)
+
+
 def infer_topics(model, features: DataFrame) -> DataFrame:
     """(text_id, topics): the topic mixture of every article; all-zero vectors give zeros."""
-    return model.transform(features).select(
-        "text_id", vector_to_array("topicDistribution").alias("topics"))
+    return model.transform(features).select("text_id", topics_array().alias("topics"))
 
 
 def stand_in_topic_terms(band: DataFrame, n: int = 10, k: int = DEFAULT_K) -> DataFrame:

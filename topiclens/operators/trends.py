@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topiclens.functions.shards import month_start
 from topiclens.functions.stats import pearson
 
 DEFAULT_K = 10
@@ -43,7 +44,7 @@ def topic_trends(smoothed: DataFrame, topics: list[int] | None = None,
     names = [labels[i] if labels else f"topic{i}" for i in chosen]
     stacked = ", ".join(f"'{name}', ma{i}" for i, name in zip(chosen, [n.replace("'", "''") for n in names]))
     return smoothed.select(
-        F.make_date("year", "month", F.lit(1)).alias("month_start"),
+        month_start("year", "month").alias("month_start"),
         F.expr(f"stack({len(chosen)}, {stacked}) AS (topic, smoothed)"))
 
 

@@ -144,9 +144,7 @@ def top_topic_articles_with_text(mixtures: DataFrame, metadata: DataFrame, text_
     selected = profiles.top_documents(profiles.attach_metadata(mixtures, metadata), country, topic, n)
     country_lines = text_lines.where(shard_country("shard") == F.lit(country.lower()))
     texts = article_source.parse_articles(country_lines)
-    result = texts.join(F.broadcast(selected.select("text_id", "pub_date")), "text_id") \
-        .select("text_id", "pub_date", "text")
-    return rewrite_stage(result, paths.top_articles)
+    return rewrite_stage(profiles.attach_text(selected, texts), paths.top_articles)
 
 
 def corpus_topic_analysis(token_lines: DataFrame, stop_list: DataFrame, metadata: DataFrame,
