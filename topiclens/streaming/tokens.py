@@ -70,34 +70,29 @@ def read_lemma_frequencies(spark: SparkSession, counts_table: str) -> DataFrame:
 
 def start_monthly_token_counts(spark: SparkSession, landing: str, metadata: DataFrame, counts_table: str,
                                checkpoint: str, lateness_months: int = 3,
-                               available_now: bool = True, salts: int = 16) -> StreamingQuery:
+                               available_now: bool = True) -> StreamingQuery:
     """Tokens per country and publication month, counting articles filed up to L months late.
 
     A token counts when its article has metadata and its shard's collection
-    month is at most L months after the publication month.  State is kept
-    per (country, publication month, article, collection month) with a
-    watermark of L months on the collection month, so state for months L
-    behind the newest shard is dropped.
+    month is at most L months after the publication month.  Tokens are
+    first counted per (article, collection month) as streaming state, which
+    combines map-side, so an article holding a third of all rows ships one
+    partial row per task; only those counts meet the static metadata.  A
+    watermark of L months on the collection month drops the state of months
+    L behind the newest shard.
     """
     stream = file_stream(spark, landing, "wlp_tokens")
-    valid = token_source.valid_tokens(stream, keep_shard=True) \
-        .withColumn("salt", F.pmod(F.col("seq"), F.lit(salts)).cast("int"))
-    # Adaptive skew handling is off inside micro-batches, so the join key is
-    # salted: each token takes one of ``salts`` copies of its article's
-    # metadata row, spreading an article with a third of all rows over
-    # ``salts`` tasks.
-    meta = metadata.select("text_id", "country", "pub_date") \
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    collected = shard_month_start("shard")
-    joined = (valid.join(meta, ["text_id", "salt"])
-              .withColumn("collected", collected.cast("timestamp"))
-              .where(F.col("collected").isNotNull()
-                     & (months_between_starts(collected, F.col("pub_date")) <= lateness_months)))
-    counts = (joined.withWatermark("collected", f"{lateness_months} months")
-              .groupBy("country", F.year("pub_date").alias("year"), F.month("pub_date").alias("month"),
-                       "text_id", "collected")
-              .agg(F.count("*").alias("tokens")))
-    writer = (counts.writeStream.outputMode("update")
+    valid = token_source.valid_tokens(stream, keep_shard=True)
+    per_article = (valid.withColumn("collected", shard_month_start("shard").cast("timestamp"))
+                   .where(F.col("collected").isNotNull())
+                   .withWatermark("collected", f"{lateness_months} months")
+                   .groupBy("text_id", "collected").agg(F.count("*").alias("tokens")))
+    meta = metadata.select("text_id", "country", "pub_date")
+    counted = (per_article.join(meta, "text_id")
+               .where(months_between_starts(F.col("collected"), F.col("pub_date")) <= lateness_months)
+               .select("country", F.year("pub_date").alias("year"), F.month("pub_date").alias("month"),
+                       "text_id", "collected", "tokens"))
+    writer = (counted.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_batch(batch, counts_table, batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -108,6 +103,6 @@ def read_monthly_token_counts(spark: SparkSession, counts_table: str) -> DataFra
     """(country, year, month, tokens, articles) from the per-article update log."""
     schema = "country string, year int, month int, text_id bigint, collected timestamp, tokens bigint"
     current = latest_per_key(read_batches(spark, counts_table, schema),
-                             ["country", "year", "month", "text_id", "collected"], ["tokens"])
+                             ["text_id", "collected"], ["country", "year", "month", "tokens"])
     return current.groupBy("country", "year", "month").agg(
         F.sum("tokens").alias("tokens"), F.count_distinct("text_id").alias("articles"))
