@@ -36,7 +36,8 @@ def drop_header_lines(lines: DataFrame, n: int = 3) -> DataFrame:
         .select("shard", "line_no", "line")
 
 
-def _checked(lines: DataFrame) -> DataFrame:
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its tab fields ``f``, parsed ``pub_date`` and first failing ``reason`` (NULL if valid)."""
     fields = tab_fields("line")
     return (
         lines.select("shard", "line_no", "line", fields.alias("f"))
@@ -56,7 +57,7 @@ def parse_sources(lines: DataFrame, header_rows: int = 3, keep_position: bool =
     With ``keep_position`` the (shard, line_no) of each row is kept, which
     the keyed metadata table needs to let later lines win.
     """
-    checked = _checked(drop_header_lines(lines, header_rows)).where(F.col("reason").isNull())
+    checked = checked_lines(drop_header_lines(lines, header_rows)).where(F.col("reason").isNull())
     columns = [
         F.get("f", 0).cast("bigint").alias("text_id"),
         F.get("f", 1).cast("bigint").alias("n_words"),
@@ -74,7 +75,7 @@ def parse_sources(lines: DataFrame, header_rows: int = 3, keep_position: bool =
 def malformed_sources(lines: DataFrame, header_rows: int = 3) -> DataFrame:
     """Metadata lines that are not headers and fail a check, with their first failing reason."""
     return (
-        _checked(drop_header_lines(lines, header_rows)).where(F.col("reason").isNotNull())
+        checked_lines(drop_header_lines(lines, header_rows)).where(F.col("reason").isNotNull())
         .select(F.lit("source_lines").alias("input"), "shard", "line_no", "reason", "line")
     )
 

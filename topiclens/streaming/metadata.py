@@ -39,7 +39,7 @@ def start_article_metadata(spark: SparkSession, landing: str, table: str, quaran
     """
     headers = F.broadcast(header_set(spark, landing, table, header_rows))
     lines = file_stream(spark, landing, "source_lines").join(headers, "line", "left_anti")
-    checked = metadata_source._checked(lines)
+    checked = metadata_source.checked_lines(lines)
     valid = checked.where(F.col("reason").isNull()).select(
         F.get("f", 0).cast("bigint").alias("text_id"), "shard", "line_no",
         F.get("f", 1).cast("bigint").alias("n_words"), "pub_date",
