@@ -85,3 +85,24 @@ def country_monthly_series(attached: DataFrame, topic: int = 8, window: int = 3)
     monthly = (attached.groupBy("country", F.year("pub_date").alias("year"), F.month("pub_date").alias("month"))
                .agg(F.count("*").alias("articles"), F.avg(F.col("topic")[topic]).alias(share)))
     return moving_average(monthly, [share], [f"ma{topic}"], window, partition_by=["country"])
+
+
+def country_yearly_profiles(attached: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """(country, year, articles, topic0..): mean topic shares per country and publication year."""
+    return attached.groupBy("country", F.year("pub_date").alias("year")).agg(
+        F.count("*").alias("articles"), *[F.avg(F.col("topic")[i]).alias(f"topic{i}") for i in range(k)])
+
+
+def topic_yearly_change(attached: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """(topic, year, share, change): each topic's mean share per year, countries pooled,
+    and its change from the previous year present (NULL for the first year).
+
+    One aggregate row per year; the window runs over years within a topic,
+    so its groups are bounded by the calendar.
+    """
+    yearly = attached.groupBy(F.year("pub_date").alias("year")).agg(
+        *[F.avg(F.col("topic")[i]).alias(f"topic{i}") for i in range(k)])
+    stacked = ", ".join(f"{i}, topic{i}" for i in range(k))
+    long = yearly.select("year", F.expr(f"stack({k}, {stacked}) AS (topic, share)"))
+    previous = F.lag("share").over(Window.partitionBy("topic").orderBy("year"))
+    return long.select(F.col("topic").cast("int"), "year", "share", (F.col("share") - previous).alias("change"))

@@ -502,3 +502,13 @@ def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
 def dominant_topic_share(spark: SparkSession, root: str) -> DataFrame:
     """Per country, the share of articles whose largest stand-in topic is each topic."""
     return profiles.dominant_topic_share(Corpus(spark, root).attached)
+
+
+def country_yearly_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Mean stand-in topic shares per country and publication year."""
+    return trends.country_yearly_profiles(Corpus(spark, root).attached)
+
+
+def topic_yearly_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each topic's pooled mean share per year and its change from the year before."""
+    return trends.topic_yearly_change(Corpus(spark, root).attached)
