@@ -144,3 +144,34 @@ def test_label_topics(spark):
     from topiclens.operators.profiles import label_topics
     df = spark.createDataFrame([("US", 0.1, 0.9)], "country string, topic0 double, topic1 double")
     assert label_topics(df, ["law", "sport"]).columns == ["country", "law", "sport"]
+
+
+def test_metadata_upserts_are_idempotent_and_later_lines_win(spark):
+    import tempfile
+    from topiclens.plans import jobs
+    table = tempfile.mkdtemp(prefix="meta-") + "/table"
+    # Made-up metadata lines in two files; the second re-issues id 7.
+    header = ["textid\tnwords\tdate\tcountry\twebsite\turl\ttitle", "-----", ""]
+    first = spark.createDataFrame(
+        [("a", i + 1, t) for i, t in enumerate(header + ["7\t1\t12-03-09\tUS\tS\tu\tOld", "8\t2\t12-03-10\tKE\tS\tu\tT"])],
+        "shard string, line_no bigint, line string")
+    second = spark.createDataFrame(
+        [("b", i + 1, t) for i, t in enumerate(header + ["7\t5\t12-03-11\tUS\tS\tu\tNew"])],
+        "shard string, line_no bigint, line string")
+    jobs.upsert_article_metadata(first, table)
+    jobs.upsert_article_metadata(second, table)
+    once = sorted(tuple(r) for r in jobs.read_article_metadata(spark, table).collect())
+    jobs.upsert_article_metadata(second, table)
+    jobs.upsert_article_metadata(first, table)
+    assert sorted(tuple(r) for r in jobs.read_article_metadata(spark, table).collect()) == once
+    assert [(r[0], r[1], r[6]) for r in once] == [(7, 5, "New"), (8, 2, "T")]
+
+
+def test_malformed_tokens_fail_only_when_asked(spark):
+    from topiclens.sources import quarantine
+    tokens = spark.createDataFrame([(1, 1, "w", None, "nn1", "wlp/10-01-us/part-00000.txt")],
+                                   "text_id bigint, seq bigint, word string, lemma string, pos string, shard string")
+    malformed = quarantine.malformed_rows(tokens=tokens)
+    quarantine.check_malformed(malformed)
+    with pytest.raises(quarantine.MalformedInputError):
+        quarantine.check_malformed(malformed, "fail")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from topiclens.functions.shards import shard_country
 from topiclens.operators import cleaning, features, profiles, topics
 from topiclens.sources import articles as article_source
+from topiclens.sources import metadata as metadata_source
 from topiclens.sources import quarantine, tokens
 from topiclens.sources.stages import rewrite_stage
 
@@ -46,7 +47,7 @@ class StagePaths:
 
 def clean_corpus_to_bags(token_lines: DataFrame, stop_list: DataFrame, paths: StagePaths,
                          low: float = cleaning.LOW_QUANTILE, high: float = cleaning.HIGH_QUANTILE,
-                         relative_error: float | None = None) -> DataFrame:
+                         relative_error: float | None = None, on_malformed: str = "quarantine") -> DataFrame:
     """Token table -> quarantined malformed rows and one stored lemma bag per article.
 
     The filtered tokens are reduced once to per-article lemma counts, kept
@@ -54,7 +55,9 @@ def clean_corpus_to_bags(token_lines: DataFrame, stop_list: DataFrame, paths: St
     the token columns are scanned once (plus a null-filtered scan for the
     quarantine, which Parquet statistics mostly skip).
     """
-    quarantine.write_quarantine(quarantine.malformed_rows(tokens=token_lines), paths.token_quarantine)
+    malformed = quarantine.malformed_rows(tokens=token_lines)
+    quarantine.check_malformed(malformed, on_malformed)
+    quarantine.write_quarantine(malformed, paths.token_quarantine)
     filtered = cleaning.filter_tokens(tokens.valid_tokens(token_lines), stop_list)
     counts = cleaning.article_lemma_counts(filtered).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -147,6 +150,43 @@ def top_topic_articles_with_text(mixtures: DataFrame, metadata: DataFrame, text_
     return rewrite_stage(profiles.attach_text(selected, texts), paths.top_articles)
 
 
+def upsert_article_metadata(lines: DataFrame, table: str, header_rows: int = 3) -> DataFrame:
+    """Merge metadata lines into the keyed table at ``table``; a later line replaces an earlier one.
+
+    The table keeps each row's (shard, line_no), so a merge takes the last
+    line per text_id over the stored rows and the new ones; merging the
+    same lines again changes nothing.  Each merge writes a new version
+    folder (``v00000``, ``v00001``, ...) and the newest one is the table.
+    """
+    spark = lines.sparkSession
+    versions = _versions(spark, table)
+    incoming = metadata_source.parse_sources(lines, header_rows, keep_position=True)
+    if versions:
+        current = spark.read.parquet(f"{table}/{versions[-1]}")
+        incoming = current.unionByName(incoming)
+    merged = metadata_source.latest_per_article(incoming).select(
+        "shard", "line_no", *metadata_source.METADATA_COLUMNS)
+    target = f"{table}/v{len(versions):05d}"
+    return rewrite_stage(merged, target)
+
+
+def read_article_metadata(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of the keyed metadata table, without the line positions."""
+    versions = _versions(spark, table)
+    return spark.read.parquet(f"{table}/{versions[-1]}").select(*metadata_source.METADATA_COLUMNS)
+
+
+def _versions(spark: SparkSession, table: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(n for n in names if n.startswith("v") and n[1:].isdigit()
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{n}/_SUCCESS")))
+
+
 def corpus_topic_analysis(token_lines: DataFrame, stop_list: DataFrame, metadata: DataFrame,
                           paths: StagePaths, k: int = 10, seed: int = 0,
                           min_df: int = features.DEFAULT_MIN_DF, max_iter: int = 1000) -> DataFrame:

@@ -62,15 +62,25 @@ def read_country_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def article_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """One metadata row per article id; later lines replace earlier ones."""
-    return Corpus(spark, root).metadata
+    """One metadata row per article id, later lines replacing earlier ones.
+
+    The lines are upserted into a keyed table and then upserted again, which
+    must leave the table as it was; the table is returned.
+    """
+    table = new_scratch_dir(spark, "article-metadata")
+    lines = Corpus(spark, root).source_lines
+    jobs.upsert_article_metadata(lines, table)
+    jobs.upsert_article_metadata(lines, table)
+    return jobs.read_article_metadata(spark, table)
 
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
-    """Malformed input rows per input table, file and reason."""
+    """Malformed input rows per input table, file and reason, counted from the stored quarantine table."""
     corpus = Corpus(spark, root)
     rows = quarantine.malformed_rows(corpus.token_lines, corpus.source_lines, corpus.text_lines)
-    return quarantine.quarantine_report(rows)
+    table = new_scratch_dir(spark, "quarantine")
+    quarantine.write_quarantine(rows, table)
+    return quarantine.quarantine_report(spark.read.parquet(table))
 
 
 # ---------------------------------------------------------------- cleaning

@@ -36,3 +36,18 @@ def quarantine_report(malformed: DataFrame) -> DataFrame:
 def write_quarantine(malformed: DataFrame, path: str) -> None:
     """Store the malformed rows themselves, overwriting the quarantine table."""
     malformed.write.mode("overwrite").parquet(path)
+
+
+class MalformedInputError(ValueError):
+    """Raised when malformed rows are found and the caller asked to fail on them."""
+
+
+def check_malformed(malformed: DataFrame, on_malformed: str = "quarantine") -> None:
+    """``quarantine`` (default) sets malformed rows aside; ``fail`` raises if there are any."""
+    if on_malformed == "fail":
+        first = malformed.limit(1).collect()
+        if first:
+            row = first[0]
+            raise MalformedInputError(f"malformed {row['input']} row in {row['shard']}: {row['reason']}")
+    elif on_malformed != "quarantine":
+        raise ValueError(f"on_malformed must be 'quarantine' or 'fail', not {on_malformed!r}")
