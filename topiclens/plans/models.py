@@ -70,6 +70,11 @@ def train(bags: DataFrame, settings: TopicSettings, path: str) -> TrainedModel:
     vectors = fe.vector_features(features, bags)
     if settings.sample_fraction is not None:
         vectors = vectors.where(fe.sample_condition("text_id", settings.sample_fraction, settings.sample_seed))
+    # The iterations re-read the training set many times; a stored table cuts
+    # its lineage, so a lost executor recomputes from this table, not from
+    # the token scan and the bag shuffle.
+    vectors.write.mode("overwrite").parquet(f"{path}/training")
+    vectors = spark.read.parquet(f"{path}/training")
     lda = tp.fit_topics(
         tp.training_set(vectors), settings.k, settings.max_iter, settings.seed,
         topic_concentration=settings.topic_concentration,
