@@ -175,3 +175,15 @@ def test_malformed_tokens_fail_only_when_asked(spark):
     quarantine.check_malformed(malformed)
     with pytest.raises(quarantine.MalformedInputError):
         quarantine.check_malformed(malformed, "fail")
+
+
+def test_bags_in_band_equal_bags_of_kept_tokens(spark):
+    filtered = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (1, "b"), (1, "z"), (2, "b"), (2, None), (3, "z"), (3, "z"), (4, "a")],
+        "text_id bigint, lemma string")
+    band = spark.createDataFrame([("a", 3), ("b", 2), ("c", 9)], "lemma string, count bigint")
+    expected = cleaning.lemma_bags(cleaning.keep_lemmas(filtered, band))
+    got = cleaning.bags_in_band(filtered, band)
+    rows = sorted((r.text_id, r.lemmas) for r in got.collect())
+    assert rows == sorted((r.text_id, r.lemmas) for r in expected.collect())
+    assert rows == [(1, ["a", "a", "b"]), (2, ["b"]), (4, ["a"])]

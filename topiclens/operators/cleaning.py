@@ -9,9 +9,9 @@ Scale notes
   the stop list is applied after aggregation, on one row per lemma.
 * Cutoffs reduce to one row and reach the band filter as a scalar
   subquery; nothing is collected to the driver.
-* The band (mid-frequency lemmas) is joined to tokens with a left semi
-  join.  Adaptive execution broadcasts it when small and otherwise splits
-  skewed partitions.
+* The band (mid-frequency lemmas) is joined with a left semi join to the
+  per-article lemma counts, not to the tokens.  Adaptive execution
+  broadcasts it when small and otherwise splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -74,8 +74,11 @@ def frequency_cutoffs(freq: DataFrame, low: float = LOW_QUANTILE, high: float =
     """One row (lo, hi, lemmas): quantiles of the counts, each lemma weighted once.
 
     Exact discrete percentiles by default: the smallest observed count c
-    with at least p of all lemmas at or below c.  With ``relative_error``,
-    Spark's quantile sketch, whose rank error is relative_error * lemmas.
+    with at least p of all lemmas at or below c.  The exact aggregate keeps
+    one frequency per distinct count value, merged map-side; lemma counts
+    are heavy-tailed, so there are far fewer distinct counts than lemmas.
+    With ``relative_error``, Spark's quantile sketch, whose rank error is
+    relative_error * lemmas.
     """
     if relative_error is None:
         lo = F.expr(f"percentile_disc({float(low)}) WITHIN GROUP (ORDER BY count)")
@@ -143,6 +146,18 @@ def lemma_bags(kept: DataFrame) -> DataFrame:
     return bags_from_counts(article_lemma_counts(kept))
 
 
+def bags_in_band(filtered: DataFrame, band: DataFrame) -> DataFrame:
+    """The bags of ``lemma_bags(keep_lemmas(filtered, band))``, joining counts instead of tokens.
+
+    Occurrences are counted per (article, lemma) before the band's semi
+    join, so the join sees one row per distinct pair rather than every
+    token; whether the band is broadcast or both sides are shuffled is left
+    to adaptive execution, which measures the band.
+    """
+    kept_counts = article_lemma_counts(filtered).join(band.select("lemma"), "lemma", "left_semi")
+    return bags_from_counts(kept_counts)
+
+
 def top_lemmas(freq: DataFrame, n: int = 20) -> DataFrame:
     """The n most frequent lemmas, ties broken by lemma, with their rank."""
     order = [F.desc("count"), F.asc("lemma")]

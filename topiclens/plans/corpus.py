@@ -81,7 +81,7 @@ class Corpus:
 
     @cached_property
     def bags(self) -> DataFrame:
-        return cleaning.lemma_bags(self.kept_lemmas)
+        return cleaning.bags_in_band(self.filtered_tokens, self.band)
 
     # analysis over the deterministic stand-in mixtures
     @cached_property
