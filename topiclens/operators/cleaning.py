@@ -9,9 +9,9 @@ Scale notes
   the stop list is applied after aggregation, on one row per lemma.
 * Cutoffs reduce to one row and reach the band filter as a scalar
   subquery; nothing is collected to the driver.
-* The band (mid-frequency lemmas) is joined with a left semi join to the
-  per-article lemma counts, not to the tokens.  Adaptive execution
-  broadcasts it when small and otherwise splits skewed partitions.
+* The band (mid-frequency lemmas) is applied with a left semi join on
+  lemma.  Adaptive execution broadcasts it when small and otherwise splits
+  skewed partitions.
 """
 
 from __future__ import annotations
@@ -147,12 +147,13 @@ def lemma_bags(kept: DataFrame) -> DataFrame:
 
 
 def bags_in_band(filtered: DataFrame, band: DataFrame) -> DataFrame:
-    """The bags of ``lemma_bags(keep_lemmas(filtered, band))``, joining counts instead of tokens.
+    """The bags of ``lemma_bags(keep_lemmas(filtered, band))``, from per-article counts.
 
-    Occurrences are counted per (article, lemma) before the band's semi
-    join, so the join sees one row per distinct pair rather than every
-    token; whether the band is broadcast or both sides are shuffled is left
-    to adaptive execution, which measures the band.
+    The band's semi join is written after the (article, lemma) count.  Its
+    key is a grouping column, so the optimizer may move it below the count
+    into the token scan; there adaptive execution measures the band and
+    broadcasts it when small, and otherwise shuffles both sides by lemma
+    with skewed partitions split.
     """
     kept_counts = article_lemma_counts(filtered).join(band.select("lemma"), "lemma", "left_semi")
     return bags_from_counts(kept_counts)
