@@ -187,3 +187,19 @@ def test_bags_in_band_equal_bags_of_kept_tokens(spark):
     rows = sorted((r.text_id, r.lemmas) for r in got.collect())
     assert rows == sorted((r.text_id, r.lemmas) for r in expected.collect())
     assert rows == [(1, ["a", "a", "b"]), (2, ["b"]), (4, ["a"])]
+
+
+def test_attach_text_is_the_same_with_or_without_a_bound(spark):
+    from topiclens.operators import profiles
+    from topiclens.operators.joins import BROADCAST_MAX_ROWS
+    selected = spark.createDataFrame(
+        [(1, datetime.date(2015, 1, 2), 0.9), (2, datetime.date(2015, 1, 3), 0.5), (5, None, 0.1)],
+        "text_id bigint, pub_date date, share double")
+    article_rows = spark.createDataFrame(
+        [(1, "first"), (1, "first again"), (2, "second"), (3, "not selected")],
+        "text_id bigint, text string")
+    results = [sorted(tuple(r) for r in profiles.attach_text(selected, article_rows, bound).collect())
+               for bound in (3, None, BROADCAST_MAX_ROWS + 1)]
+    assert results[0] == results[1] == results[2] == [
+        (1, datetime.date(2015, 1, 2), "first"), (1, datetime.date(2015, 1, 2), "first again"),
+        (2, datetime.date(2015, 1, 3), "second")]

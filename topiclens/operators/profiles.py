@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.shards import shard_month_start
 from topiclens.functions.stand_in import stand_in_topic
+from topiclens.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 
 DEFAULT_K = 10
 
@@ -131,14 +132,20 @@ def country_documents(mixtures: DataFrame, metadata: DataFrame, country: str) ->
     return attach_metadata(mixtures, filter_country(metadata, country), columns=("pub_date", "country"))
 
 
-def attach_text(selected: DataFrame, articles: DataFrame) -> DataFrame:
+def attach_text(selected: DataFrame, articles: DataFrame, max_selected: int | None = None) -> DataFrame:
     """Full text of selected articles: (text_id, pub_date, text), one row per matching text line.
 
-    ``selected`` is a bounded selection (a top-n), so it is broadcast to the
-    article lines instead of shuffling them.
+    ``selected`` is a top-n.  When its bound ``max_selected`` is within the
+    broadcast limit it is broadcast to the article lines instead of
+    shuffling them; without a bound its size is measured first, and a
+    larger selection is left to an ordinary join.
     """
-    return articles.join(F.broadcast(selected.select("text_id", "pub_date")), "text_id") \
-        .select("text_id", "pub_date", "text")
+    keys = selected.select("text_id", "pub_date")
+    if max_selected is not None and max_selected <= BROADCAST_MAX_ROWS:
+        keys = F.broadcast(keys)
+    else:
+        keys = broadcast_if_small(keys)
+    return articles.join(keys, "text_id").select("text_id", "pub_date", "text")
 
 
 def preview(df: DataFrame, keys: list[str], n: int = 20) -> DataFrame:

@@ -147,7 +147,7 @@ def top_topic_articles_with_text(mixtures: DataFrame, metadata: DataFrame, text_
     selected = profiles.top_documents(profiles.attach_metadata(mixtures, metadata), country, topic, n)
     country_lines = text_lines.where(shard_country("shard") == F.lit(country.lower()))
     texts = article_source.parse_articles(country_lines)
-    return rewrite_stage(profiles.attach_text(selected, texts), paths.top_articles)
+    return rewrite_stage(profiles.attach_text(selected, texts, n), paths.top_articles)
 
 
 def upsert_article_metadata(lines: DataFrame, table: str, header_rows: int = 3) -> DataFrame:
