@@ -52,3 +52,9 @@ def test_top_documents_is_a_bounded_top_n(spark, root):
 def test_per_group_top_n_limits_before_the_shuffle(spark, root):
     plan = plan_of(queries.top_documents_all_countries(spark, root))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_band_is_broadcast_and_article_counts_combine_before_the_shuffle(spark, root):
+    plan = plan_of(queries.lemma_bags(spark, root))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "partial_count" in plan
