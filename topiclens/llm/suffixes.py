@@ -6,8 +6,9 @@ earlier in the corpus goes.  Matches never cross documents.
 1. Each string of that length is owned by one anchor inside it, the place
    whose short hash is smallest.  Equal strings have equal anchors, so only
    places with a repeated anchor can hold repeats.
-2. The bytes around those places meet by anchor.  Equal surroundings are one
-   entry; where they differ, a suffix array puts equal strings side by side.
+2. The bytes around those places meet by anchor.  They are trimmed to what
+   some other place shares, and equal ones become one entry.  Where several
+   are left, a suffix array puts equal strings side by side.
 3. Each string is compared with its neighbours byte by byte, and all but the
    first occurrence is marked.
 
@@ -111,8 +112,8 @@ def suffix_array(text: bytes) -> list[int]:
         turn += 1
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which anchor owns each string of ``length`` bytes: key, first string and number of strings."""
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Which anchor owns each string of ``length`` bytes: key, place, first string, number of strings."""
     grams, span = len(data) - GRAM + 1, length - GRAM + 1
     powers = np.full(len(data), _BASE, np.uint64)
     powers[0] = 1
@@ -130,7 +131,8 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     right = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     least = np.minimum(right[:grams - span + 1], left[span - 1:grams]) & np.uint64((1 << POSITION_BITS) - 1)
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return key[least[first].astype(np.int64)], first, np.diff(np.concatenate([first, [len(least)]]))
+    place = least[first].astype(np.int64)
+    return key[place], place, first, np.diff(np.concatenate([first, [len(least)]]))
 
 
 def _parts(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -143,11 +145,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
     """The documents in corpus order: by id, rows of one id by a digest of their text."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
-                       F.xxhash64(text).alias("tie"), text.alias("text"))
+                       F.xxhash64("doc_id", text).alias("tie"), text.alias("text"))
 
 
 def repeated_places(keyed: DataFrame, length: int) -> DataFrame:
-    """doc, tie and the places whose anchor occurs more than once, as arrays."""
+    """For each document, by its digest, the places whose anchor occurs more than once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
@@ -155,20 +157,20 @@ def repeated_places(keyed: DataFrame, length: int) -> DataFrame:
                 for row, text in enumerate(part.column("text")):
                     data = np.frombuffer(text.as_py().encode(), np.uint8)
                     for at, piece in _parts(data, length):
-                        key, first, n = anchors(piece, length)
+                        key, place, first, n = anchors(piece, length)
                         rows.append(np.full(len(key), row))
-                        found.append((key.view(np.int64), first + at, n))
+                        found.append((key.view(np.int64), first + at, n, place - first))
                 if rows:
                     rows = np.concatenate(rows)
-                    key, first, n = map(np.concatenate, zip(*found))
+                    key, first, n, within = map(np.concatenate, zip(*found))
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("doc").take(pa.array(rows)), part.column("tie").take(pa.array(rows)),
-                         pa.array(key), pa.array(first), pa.array(n, pa.int32())],
-                        names=["doc", "tie", "anchor", "first", "n"])
+                        [part.column("tie").take(pa.array(rows)), pa.array(key), pa.array(first),
+                         pa.array(n, pa.int16()), pa.array(within, pa.int16())],
+                        names=["tie", "anchor", "first", "n", "within"])
 
-    found = keyed.mapInArrow(run, "doc long, tie long, anchor long, first long, n int")
+    found = keyed.mapInArrow(run, "tie long, anchor long, first long, n short, within short")
     often = found.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where("times > 1")
-    return often.groupBy("doc", "tie").agg(F.collect_set(F.struct("anchor", "first", "n")).alias("places"))
+    return often.groupBy("tie").agg(F.collect_set(F.struct("anchor", "first", "n", "within")).alias("places"))
 
 
 def surroundings(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -177,16 +179,47 @@ def surroundings(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 data = batch.column("text")[row].as_py().encode()
-                anchor, first, n = (batch.column("places")[row].values.field(i) for i in range(3))
+                anchor, first, n, within = (batch.column("places")[row].values.field(i) for i in range(4))
                 yield pa.RecordBatch.from_arrays(
                     [anchor, pa.array([data[a:a + k + length - 1] for a, k in zip(first.to_pylist(), n.to_pylist())],
                                       pa.binary()),
                      pa.array([batch.column("doc")[row].as_py()] * len(anchor), pa.int64()),
-                     pa.array([batch.column("tie")[row].as_py()] * len(anchor), pa.int64()), first],
-                    names=["anchor", "bytes", "doc", "tie", "first"])
+                     pa.array([batch.column("tie")[row].as_py()] * len(anchor), pa.int64()), first, within],
+                    names=["anchor", "bytes", "doc", "tie", "first", "within"])
 
-    return keyed.join(places, ["doc", "tie"]).mapInArrow(
-        run, "anchor long, bytes binary, doc long, tie long, first long")
+    return keyed.join(places, "tie").select("doc", "tie", "text", "places").mapInArrow(
+        run, "anchor long, bytes binary, doc long, tie long, first long, within short")
+
+
+def _shared(strings: list[bytes]) -> list[int]:
+    """How many leading bytes each string has in common with the closest other one."""
+    order = sorted(range(len(strings)), key=strings.__getitem__)
+    shared = [0] * len(strings)
+    for i, j in zip(order, order[1:]):
+        n = min(len(strings[i]), len(strings[j]))
+        differ = int.from_bytes(strings[i][:n]) ^ int.from_bytes(strings[j][:n])
+        same = n - (differ.bit_length() + 7) // 8
+        shared[i], shared[j] = max(shared[i], same), max(shared[j], same)
+    return shared
+
+
+def _trimmed(group: list[tuple], length: int) -> tuple[list[tuple], list[tuple]]:
+    """Surroundings of one anchor cut to what another place shares: distinct entries, and spans of later equal ones.
+
+    A string that occurs elsewhere lies inside the bytes shared to the left
+    and to the right of the anchor, so nothing is lost.
+    """
+    lefts = _shared([data[:within][::-1] for data, _, _, _, within in group])
+    rights = _shared([data[within:] for data, _, _, _, within in group])
+    first, spans = {}, []
+    for (data, doc, tie, start, within), left, right in sorted(zip(group, lefts, rights), key=lambda e: e[0][1:4]):
+        if left + right >= length:
+            kept, start = data[within - left:within + right], start + within - left
+            if kept in first:
+                spans.append((doc, tie, start, start + len(kept)))
+            else:
+                first[kept] = (kept, doc, tie, start)
+    return list(first.values()), spans
 
 
 def _later_strings(entries: list[tuple], length: int) -> Iterator[tuple]:
@@ -224,12 +257,16 @@ def repeated_spans(around: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held, size, anchor, last = [], [], 0, None, None
 
-        def close() -> None:
+        def close() -> list[tuple]:
             nonlocal group, size
-            if len(group) > 1:  # a single entry is in order as it is
-                held.extend(group)
-                size += sum(len(e[0]) for e in group)
+            spans = []
+            if len(group) > 1:
+                entries, spans = _trimmed(group, length)
+                if len(entries) > 1:  # a single entry is in order as it is
+                    held.extend(entries)
+                    size += sum(len(e[0]) for e in entries)
             group = []
+            return spans
 
         def send(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
@@ -237,25 +274,27 @@ def repeated_spans(around: DataFrame, length: int) -> DataFrame:
 
         for batch in batches:
             found = []
-            for key, data, doc, tie, first in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, data, doc, tie, first, within in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != anchor:
-                    close()
+                    found += close()
                     anchor, last = key, None
                     if size > SORT_BYTES:
                         found += _later_strings(held, length)
                         held, size = [], 0
-                if data == last:  # rows are sorted, so the first of equal surroundings has come before
+                if (data, within) == last:  # rows are sorted, so the first of equal surroundings has come before
                     found.append((doc, tie, first, first + len(data)))
                 else:
-                    group.append((data, doc, tie, first))
-                    last = data
+                    group.append((data, doc, tie, first, within))
+                    last = data, within
             if found:
                 yield send(found)
-        close()
-        if held and (found := list(_later_strings(held, length))):
+        found = close()
+        if held:
+            found += _later_strings(held, length)
+        if found:
             yield send(found)
 
-    return (around.repartition("anchor").sortWithinPartitions("anchor", "bytes", "doc", "tie", "first")
+    return (around.repartition("anchor").sortWithinPartitions("anchor", "bytes", "within", "doc", "tie", "first")
             .mapInArrow(run, "doc long, tie long, start long, end long"))
 
 
@@ -320,6 +359,6 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     spans = find_repeats(docs, length).select(F.col("doc").alias("__doc"), F.col("tie").alias("__tie"),
                                               F.col("spans").alias("__spans"))
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    marked = docs.join(spans, (key == F.col("__doc")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("__tie")),
+    marked = docs.join(spans, (key == F.col("__doc")) & (F.xxhash64("doc_id", F.coalesce("text", F.lit(""))) == F.col("__tie")),
                        "left")
     return marked.select(*names, "__spans").mapInArrow(run, docs.schema)
