@@ -27,9 +27,9 @@ WORDS = 5
 PERCENT = 80
 SLICE_BYTES = 2 << 20
 #: A shingle in more than one of so many documents is ordered after all others.
-COMMON_SHARE = 1000
+COMMON_SHARE = 4000
 #: Compare all pairs that are left once they are at most so many times the rows they come from.
-LEFT_PAIRS = 4
+LEFT_PAIRS = 16
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[ord(c) for c in WORD_BREAKS]] = True

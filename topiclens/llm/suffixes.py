@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from topiclens.llm.tables import slices
 
 #: Bytes hashed at an anchor.
-GRAM = 24
+GRAM = 16
 SLICE_BYTES = 1 << 19
 #: Positions inside a slice take so many bits; longer documents are cut into overlapping parts.
 POSITION_BITS = 24
@@ -299,10 +299,10 @@ def repeated_spans(around: DataFrame, length: int) -> DataFrame:
 
 
 def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """doc, tie and the sorted spans of bytes to remove, for documents that have any."""
+    """The spans of bytes to remove, for the digest (tie) of each document that has any."""
     keyed = _keyed(docs)
     around = surroundings(keyed, repeated_places(keyed, length), length)
-    return (repeated_spans(around, length).groupBy("doc", "tie")
+    return (repeated_spans(around, length).groupBy("tie")
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
@@ -337,7 +337,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     whole = pa.int64()
     schema = pa.schema([("doc_id", whole), ("n_bytes", whole), ("n_removed", whole), ("n_spans", whole),
                         ("kept_sha256", pa.string())])
-    rows = _keyed(docs).join(find_repeats(docs, length), ["doc", "tie"], "left")
+    rows = _keyed(docs).join(find_repeats(docs, length), "tie", "left")
     rows = rows.select(F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc_id"), "text", "spans")
     return rows.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
@@ -356,9 +356,6 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 names)
 
     names = docs.columns
-    spans = find_repeats(docs, length).select(F.col("doc").alias("__doc"), F.col("tie").alias("__tie"),
-                                              F.col("spans").alias("__spans"))
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    marked = docs.join(spans, (key == F.col("__doc")) & (F.xxhash64("doc_id", F.coalesce("text", F.lit(""))) == F.col("__tie")),
-                       "left")
+    spans = find_repeats(docs, length).select(F.col("tie").alias("__tie"), F.col("spans").alias("__spans"))
+    marked = docs.join(spans, F.xxhash64("doc_id", F.coalesce("text", F.lit(""))) == F.col("__tie"), "left")
     return marked.select(*names, "__spans").mapInArrow(run, docs.schema)
