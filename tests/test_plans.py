@@ -58,3 +58,17 @@ def test_band_is_broadcast_and_article_counts_combine_before_the_shuffle(spark,
     plan = plan_of(queries.lemma_bags(spark, root))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("query", [queries.keep_lemmas, queries.lemma_bags])
+def test_tokens_are_not_shuffled_by_lemma_when_they_exceed_the_broadcast_limit(spark, root, query):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "65536")
+    try:
+        assert "hashpartitioning(lemma" not in plan_of(query(spark, root))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_the_country_of_a_shard_is_filtered_in_the_scan(spark, root):
+    assert "StringContains(shard,-us)" in plan_of(queries.scan_corpus_shards(spark, root))

@@ -167,6 +167,39 @@ def test_metadata_upserts_are_idempotent_and_later_lines_win(spark):
     assert [(r[0], r[1], r[6]) for r in once] == [(7, 5, "New"), (8, 2, "T")]
 
 
+@pytest.mark.parametrize("markers", ["true", "false"])
+def test_metadata_upserts_keep_all_rows_after_pruning_and_without_success_markers(spark, tmp_path, markers):
+    from topiclens.plans import jobs
+    table = str(tmp_path / "table")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", markers)
+    try:
+        for i in range(4):
+            lines = ["textid", "-----", "", f"{i}\t1\t12-03-09\tUS\tS\tu\tMade up"]
+            jobs.upsert_article_metadata(spark.createDataFrame(
+                [(f"f{i}", n + 1, line) for n, line in enumerate(lines)],
+                "shard string, line_no bigint, line string"), table)
+            if i == 2:
+                (tmp_path / "table" / "v00000").rename(tmp_path / "pruned-0")
+                (tmp_path / "table" / "v00001").rename(tmp_path / "pruned-1")
+        assert jobs.read_article_metadata(spark, table).count() == 4
+    finally:
+        hadoop.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_an_id_followed_by_a_newline_is_not_a_number(spark):
+    from topiclens.functions.text import is_id_number
+    df = spark.createDataFrame([("7",), ("7\n",)], "v string")
+    assert [r[0] for r in df.select(is_id_number(df.v)).collect()] == [True, False]
+
+
+def test_shards_with_a_file_per_month_and_country(spark):
+    from topiclens.sources.tokens import scan_corpus_shards
+    df = spark.createDataFrame([("text/10-01-us.txt",), ("text/10-01-us/part-00000.txt",), ("text/10-us-ke/p",)],
+                               "shard string")
+    assert scan_corpus_shards(df).count() == 2
+
+
 def test_malformed_tokens_fail_only_when_asked(spark):
     from topiclens.sources import quarantine
     tokens = spark.createDataFrame([(1, 1, "w", None, "nn1", "wlp/10-01-us/part-00000.txt")],

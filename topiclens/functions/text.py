@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 ARTICLE_LINE_PATTERN = r"(?s)^@@([0-9]{1,12})( .*)$"
 
 # Ids and counts in metadata lines: 1 to 12 ASCII digits.
-ID_NUMBER_PATTERN = r"^[0-9]{1,12}$"
+ID_NUMBER_PATTERN = r"^[0-9]{1,12}\z"
 
 # Publication dates in metadata lines: yy-MM-dd, two digits each.
-SHORT_DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{2}$"
+SHORT_DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
 
 def tab_fields(line: Column | str) -> Column:

@@ -13,7 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from topiclens.operators import cleaning, profiles
+from topiclens.session import new_scratch_dir
 from topiclens.sources import articles, metadata, scores, stoplist, tokens
+from topiclens.sources.stages import rewrite_stage
 from topiclens.sources.tables import read_table
 
 
@@ -73,7 +75,9 @@ class Corpus:
 
     @cached_property
     def band(self) -> DataFrame:
-        return cleaning.frequency_band(self.lemma_frequencies, self.cutoffs)
+        """Stored, so that its size is known and a small band is broadcast to the token scan."""
+        band = cleaning.frequency_band(self.lemma_frequencies, self.cutoffs)
+        return rewrite_stage(band, new_scratch_dir(self.spark, "band"))
 
     @cached_property
     def kept_lemmas(self) -> DataFrame:

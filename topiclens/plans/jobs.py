@@ -18,12 +18,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.functions.shards import shard_country
+from topiclens.functions.shards import in_country_shard
 from topiclens.operators import cleaning, features, profiles, topics
 from topiclens.sources import articles as article_source
 from topiclens.sources import metadata as metadata_source
@@ -50,28 +49,21 @@ def clean_corpus_to_bags(token_lines: DataFrame, stop_list: DataFrame, paths: St
                          relative_error: float | None = None, on_malformed: str = "quarantine") -> DataFrame:
     """Token table -> quarantined malformed rows and one stored lemma bag per article.
 
-    The filtered tokens are reduced once to per-article lemma counts, kept
-    for the job; the lemma frequencies and the bags both come from them, so
-    the token columns are scanned once (plus a null-filtered scan for the
-    quarantine, which Parquet statistics mostly skip).
+    The tokens are scanned for the lemma frequencies and again for the bags.
+    The band between the two is stored, so that its size is known and the
+    second scan drops most tokens before anything is shuffled.
     """
     malformed = quarantine.malformed_rows(tokens=token_lines)
     quarantine.check_malformed(malformed, on_malformed)
     quarantine.write_quarantine(malformed, paths.token_quarantine)
     filtered = cleaning.filter_tokens(tokens.valid_tokens(token_lines), stop_list)
-    counts = cleaning.article_lemma_counts(filtered).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        freq = rewrite_stage(cleaning.frequencies_from_counts(counts), paths.lemma_frequencies)
-        cutoffs = cleaning.frequency_cutoffs(freq, low, high, relative_error)
-        kept = cleaning.retention(freq, cutoffs).first()
-        print(f"Number of lemmas left: {kept['kept']}")
-        print(f"Total number of lemmas: {kept['total']}")
-        print(f"Percentage of lemmas left: {kept['pct'] if kept['pct'] is not None else float('nan'):f}")
-        band = cleaning.frequency_band(freq, cutoffs)
-        kept_counts = counts.join(band.select("lemma"), "lemma", "left_semi")
-        return rewrite_stage(cleaning.bags_from_counts(kept_counts), paths.bags)
-    finally:
-        counts.unpersist()
+    freq = rewrite_stage(cleaning.lemma_frequencies(tokens.valid_tokens(token_lines), stop_list), paths.lemma_frequencies)
+    cutoffs = cleaning.frequency_cutoffs(freq, low, high, relative_error)
+    kept = cleaning.retention(freq, cutoffs).first()
+    share = "none" if kept["pct"] is None else f"{kept['pct']:f} percent"
+    print(f"Frequency band: {kept['kept']} of {kept['total']} lemmas ({share})")
+    band = rewrite_stage(cleaning.frequency_band(freq, cutoffs), paths.band)
+    return rewrite_stage(cleaning.bags_in_band(filtered, band), paths.bags)
 
 
 def build_topic_features(bags: DataFrame, paths: StagePaths, min_df: int = features.DEFAULT_MIN_DF,
@@ -145,7 +137,7 @@ def top_topic_articles_with_text(mixtures: DataFrame, metadata: DataFrame, text_
     shard filter is the path glob ``text/*-*-<cc>/*``.
     """
     selected = profiles.top_documents(profiles.attach_metadata(mixtures, metadata), country, topic, n)
-    country_lines = text_lines.where(shard_country("shard") == F.lit(country.lower()))
+    country_lines = text_lines.where(in_country_shard("shard", country.lower()))
     texts = article_source.parse_articles(country_lines)
     return rewrite_stage(profiles.attach_text(selected, texts, n), paths.top_articles)
 
@@ -156,7 +148,8 @@ def upsert_article_metadata(lines: DataFrame, table: str, header_rows: int = 3)
     The table keeps each row's (shard, line_no), so a merge takes the last
     line per text_id over the stored rows and the new ones; merging the
     same lines again changes nothing.  Each merge writes a new version
-    folder (``v00000``, ``v00001``, ...) and the newest one is the table.
+    folder (``v00000``, ``v00001``, ...) and then a file ``v00000.done``
+    beside it; the highest finished version is the table.
     """
     spark = lines.sparkSession
     versions = _versions(spark, table)
@@ -166,8 +159,11 @@ def upsert_article_metadata(lines: DataFrame, table: str, header_rows: int = 3)
         incoming = current.unionByName(incoming)
     merged = metadata_source.latest_per_article(incoming).select(
         "shard", "line_no", *metadata_source.METADATA_COLUMNS)
-    target = f"{table}/v{len(versions):05d}"
-    return rewrite_stage(merged, target)
+    version = f"v{_last_number(spark, table) + 1:05d}"
+    stored = rewrite_stage(merged, f"{table}/{version}")
+    fs, path = _file_system(spark, f"{table}/{version}.done")
+    fs.create(path, True).close()
+    return stored
 
 
 def read_article_metadata(spark: SparkSession, table: str) -> DataFrame:
@@ -177,14 +173,29 @@ def read_article_metadata(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, table: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(path)]
-    return sorted(n for n in names if n.startswith("v") and n[1:].isdigit()
-                  and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{n}/_SUCCESS")))
+    """The finished versions that still exist, oldest first."""
+    names = set(_names(spark, table))
+    return sorted((n for n in names if _number(n) is not None and f"{n}.done" in names), key=_number)
+
+
+def _last_number(spark: SparkSession, table: str) -> int:
+    """The highest number ever used, by finished, unfinished and pruned versions alike; -1 if none."""
+    numbers = [_number(name.removesuffix(".done")) for name in _names(spark, table)]
+    return max((n for n in numbers if n is not None), default=-1)
+
+
+def _number(name: str) -> int | None:
+    return int(name[1:]) if name.startswith("v") and name[1:].isdigit() else None
+
+
+def _names(spark: SparkSession, table: str) -> list[str]:
+    fs, path = _file_system(spark, table)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def _file_system(spark: SparkSession, name: str) -> tuple:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
 def corpus_topic_analysis(token_lines: DataFrame, stop_list: DataFrame, metadata: DataFrame,

@@ -20,20 +20,31 @@ from topiclens.sources import metadata as metadata_source
 from topiclens.sources import quarantine, tokens
 
 
+def _set_aside(malformed: DataFrame) -> None:
+    """Store malformed rows with their shard, line number and reason in a table of their own."""
+    quarantine.write_quarantine(malformed, new_scratch_dir(malformed.sparkSession, "quarantine"))
+
+
 # ---------------------------------------------------------------- inputs
 def parse_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed token rows (word, lemma and pos present), byte for byte."""
-    return Corpus(spark, root).valid_tokens
+    corpus = Corpus(spark, root)
+    _set_aside(quarantine.malformed_rows(tokens=corpus.token_lines))
+    return corpus.valid_tokens
 
 
 def parse_sources(spark: SparkSession, root: str) -> DataFrame:
     """Valid metadata lines with parsed dates; headers and malformed lines set aside."""
-    return metadata_source.parse_sources(Corpus(spark, root).source_lines)
+    lines = Corpus(spark, root).source_lines
+    _set_aside(quarantine.malformed_rows(source_lines=lines))
+    return metadata_source.parse_sources(lines)
 
 
 def parse_articles(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed ``@@id text`` lines as text_id, text (leading space kept), shard."""
-    return Corpus(spark, root).articles
+    corpus = Corpus(spark, root)
+    _set_aside(quarantine.malformed_rows(text_lines=corpus.text_lines))
+    return corpus.articles
 
 
 def read_stop_list(spark: SparkSession, root: str) -> DataFrame:
@@ -64,13 +75,11 @@ def read_country_scores(spark: SparkSession, root: str) -> DataFrame:
 def article_metadata(spark: SparkSession, root: str) -> DataFrame:
     """One metadata row per article id, later lines replacing earlier ones.
 
-    The lines are upserted into a keyed table and then upserted again, which
-    must leave the table as it was; the table is returned.
+    The lines are upserted into a keyed table, which is returned.
     """
     table = new_scratch_dir(spark, "article-metadata")
     lines = Corpus(spark, root).source_lines
     jobs.upsert_article_metadata(lines, table)
-    jobs.upsert_article_metadata(lines, table)
     return jobs.read_article_metadata(spark, table)
 
 
@@ -215,7 +224,7 @@ def fit_topics(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_topics_on_counts(spark: SparkSession, root: str) -> DataFrame:
     """As fit_topics, trained on raw term counts (300 iterations)."""
-    trained = _model(spark, root, TopicSettings(weighting="count", max_iter=300))
+    trained = _model(spark, root, TopicSettings(weighting="count"))
     return topics.topic_term_weights(trained.lda, trained.vocabulary)
 
 

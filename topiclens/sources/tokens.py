@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.functions.shards import shard_country, shard_month, shard_year
+from topiclens.functions.shards import in_country_shard, shard_month, shard_year
 from topiclens.functions.text import tab_fields
 from topiclens.sources.lines import SHARD_FROM_PATH
 
@@ -76,7 +76,7 @@ def scan_corpus_shards(tokens: DataFrame, year: str | None = None, month: str |
     if month is not None:
         condition &= shard_month("shard") == F.lit(int(month))
     if country is not None:
-        condition &= shard_country("shard") == F.lit(country)
+        condition &= in_country_shard("shard", country)
     return tokens.where(condition)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topiclens.plans.models import path_exists
 from topiclens.sources import metadata as metadata_source
 from topiclens.streaming.common import file_stream, latest_per_key, read_batches, write_batch
 
@@ -20,12 +21,10 @@ def header_set(spark: SparkSession, landing: str, table: str, header_rows: int =
     Stored beside the table so every restart filters the same header set.
     """
     path = f"{table.rstrip('/')}/_header"
-    try:
-        return spark.read.schema("line string").parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         first = spark.read.schema("shard string, line_no bigint, line string").parquet(landing)
-        metadata_source.header_lines(first, header_rows).write.mode("overwrite").parquet(path)
-        return spark.read.schema("line string").parquet(path)
+        metadata_source.header_lines(first, header_rows).write.parquet(path)
+    return spark.read.schema("line string").parquet(path)
 
 
 def start_article_metadata(spark: SparkSession, landing: str, table: str, quarantine_table: str,
