@@ -6,9 +6,11 @@ both (their prefixes), so only documents that meet there are compared.
 
 * Documents with equal sets are one class, and classes with the same prefix
   and size are one group; only groups meet in the join.
-* Wherever groups meet, their members are compared with the smallest of them
-  first.  Copies of one text are linked by that; what is then already
-  connected needs no further comparison, and everything else gets one.
+* Where groups meet, all members are compared with a few of them at a time,
+  which then leave.  What is already connected needs no comparison, so large
+  groups of copies take few, and everything else gets one.
+* A pair is compared shingle by shingle only if the parities of both sets
+  allow enough similarity.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.llm.components import components
@@ -28,8 +30,10 @@ PERCENT = 80
 SLICE_BYTES = 2 << 20
 #: A shingle in more than one of so many documents is ordered after all others.
 COMMON_SHARE = 4000
-#: Compare all pairs that are left once they are at most so many times the rows they come from.
-LEFT_PAIRS = 16
+#: Bits of a set's parity sketch; two sets differ in at least as many shingles as their sketches in bits.
+PARITY_BITS = 1024
+#: Members of a bucket that meet all others in the second round; the first has one, later ones twice as many each.
+PIVOTS = 32
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[ord(c) for c in WORD_BREAKS]] = True
@@ -48,6 +52,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def _distinct(x: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order; sorting is several times faster here than np.unique."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
@@ -78,7 +88,7 @@ def shingle_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
     sets, start = [], 0
     for end in ends.tolist():
         if end - start >= WORDS:
-            sets.append(np.unique(rolled[start:end - WORDS + 1]))
+            sets.append(_distinct(rolled[start:end - WORDS + 1]))
         elif end > start:
             few = words[start:end]
             sets.append(_mix((few * _PLACE[:len(few)]).sum(keepdims=True) + _PLACE[len(few):len(few) + 1]))
@@ -106,12 +116,17 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
         seen, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, where = np.unique(np.concatenate([seen, *held]), return_inverse=True)
-            weight = np.concatenate([counts, np.ones(size, np.int64)])
-            total = np.bincount(where, weight, len(keys)).astype(np.int64)
+            new = np.sort(np.concatenate([seen[:0], *held]))
+            starts = np.flatnonzero(np.concatenate([[True], new[1:] != new[:-1]])) if size else np.zeros(0, np.int64)
+            new, total = new[starts], np.diff(starts, append=size)
+            if len(seen):
+                at = np.minimum(np.searchsorted(new, seen), max(len(new) - 1, 0))
+                known = new[at] == seen if len(new) else np.zeros(len(seen), bool)
+                total[at[known]] += counts[known]
+                new, total = np.concatenate([new, seen[~known]]), np.concatenate([total, counts[~known]])
             # Lossy counting: what is rarer than half the share so far can't end above the share unnoticed.
             keep = total > max(1, rows // (2 * COMMON_SHARE))
-            return keys[keep], total[keep]
+            return new[keep], total[keep]
 
         for part, sets in _each_set(batches):
             held += sets
@@ -133,7 +148,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit digest of the set and the set's prefix, for every row."""
+    """doc_id, n_shingles, a 128-bit digest of the set, its parity sketch and its prefix, for every row."""
     common = common_shingles(docs)
     order = np.argsort(common)
     sent = docs.sparkSession.sparkContext.broadcast((common[order], order))
@@ -141,7 +156,7 @@ def prefixes(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ranks = sent.value
         for part, sets in _each_set(batches):
-            first, digests = [], []
+            first, digests, parities = [], [], []
             for s in sets:
                 n = len(s) - (PERCENT * len(s) + 99) // 100 + 1 if len(s) else 0
                 if len(keys) and len(s):
@@ -154,14 +169,18 @@ def prefixes(docs: DataFrame) -> DataFrame:
                     first.append(rare[:n].view(np.int64))
                 else:
                     first.append(s[:n].view(np.int64))
+                odd = np.bincount((s >> np.uint64(32)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+                parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 digests.append((_mix(s).sum(dtype=np.uint64), _mix(s ^ _PLACE[0]).sum(dtype=np.uint64)))
             low, high = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64).T
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(low), pa.array(high), pa.array(first, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "low", "high", "prefix"])
+                 pa.array(low), pa.array(high), pa.array(parities, pa.list_(pa.int64())),
+                 pa.array(first, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "low", "high", "parity", "prefix"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, low long, high long, prefix array<bigint>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, low long, high long, parity array<bigint>, "
+                                "prefix array<bigint>")
 
 
 def _whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -175,14 +194,57 @@ def _whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles array<bigint>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    sets = staged(_whole_sets(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))), "sets")
     both = F.size(F.array_intersect("x", "y"))
     return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .where(100 * both >= PERCENT * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
+def _may_link(n: str, parity: str, m: str, other: str) -> Column:
+    """Whether sets of these sizes and parities can be similar enough; false only if they can't."""
+    n, m = F.col(n), F.col(m)
+    differ = sum((F.bit_count(F.col(parity)[i].bitwiseXOR(F.col(other)[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT) & (differ * (100 + PERCENT) <= (n + m) * (100 - PERCENT))
+
+
+def _connected(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """node and component over all links between documents that share a bucket.
+
+    ``rows`` has bucket, doc_id, n_shingles and parity.  Pivots are taken by
+    turns at random, which joins groups of copies, and from the smallest
+    components, which are through once each has met the others.
+    """
+    rows = rows.withColumn("component", F.col("doc_id"))
+    parts, turn = None, 0
+    while parts is None or not rows.isEmpty():
+        order = [F.xxhash64("doc_id", F.lit(turn)), "doc_id", "n_shingles", F.xxhash64("parity")]
+        if turn and turn % 2 == 0:
+            sizes = rows.groupBy("bucket", "component").agg(F.count("*").alias("alike"))
+            rows = rows.join(sizes, ["bucket", "component"])
+            order = ["alike", *order]
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy(*order)))
+        n_pivots = PIVOTS << turn - 1 if turn else 1
+        pivots = ranked.where(F.col("rank") <= n_pivots).select(
+            "bucket", F.col("doc_id").alias("pivot"), F.col("n_shingles").alias("m"), F.col("parity").alias("other"),
+            F.col("component").alias("its"))
+        pairs = staged(rows.join(pivots, "bucket").where("component <> its")
+                       .where(_may_link("n_shingles", "parity", "m", "other"))
+                       .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
+                       .distinct(), "pairs")
+        links = _linked(docs, pairs)
+        parts = components(links if parts is None else links.union(parts))
+        left = (ranked.where(F.col("rank") > n_pivots).select("bucket", "doc_id", "n_shingles", "parity")
+                .join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                .withColumn("component", F.coalesce("component", "doc_id")))
+        spread = (left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                  .where("low <> high").select("bucket"))
+        rows, turn = staged(left.join(spread, "bucket", "left_semi"), "buckets"), turn + 1
+    return parts
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs``.
 
@@ -195,49 +257,23 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sets = staged(prefixes(docs), "prefixes")
     usable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     keyed = usable.withColumn("alike", F.xxhash64("n_shingles", "prefix"))
-    classes = staged(keyed.groupBy("n_shingles", "low", "high", "alike").agg(F.min("doc_id").alias("first")), "classes")
+    classes = staged(keyed.groupBy("n_shingles", "low", "high", "alike").agg(
+        F.min("doc_id").alias("first"), F.any_value("parity").alias("parity")), "classes")
     copies = (usable.join(classes, ["n_shingles", "low", "high"])
               .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a <> b"))
 
     # Groups meet in the buckets of their prefix shingles; a group with several members is a bucket as well.
     groups = classes.groupBy("alike").agg(F.min("first").alias("doc_id"), F.count("*").alias("members"))
     shared = keyed.join(groups, ["alike", "doc_id"], "left_semi").select("alike", F.explode("prefix").alias("bucket"))
-    often = shared.groupBy("bucket").agg(F.min("alike").alias("low"), F.max("alike").alias("high")).where("low <> high")
-    met = shared.join(often.select("bucket"), "bucket", "left_semi").distinct().union(
+    # Shingles that the same groups share make one bucket.
+    often = shared.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("alike")).alias("x"),
+                                         F.bit_xor(F.xxhash64("alike", F.lit(1))).alias("y")).where("n > 1")
+    often = often.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"))
+    met = shared.join(often.select("bucket"), "bucket", "left_semi").union(
         groups.where("members > 1").select("alike", F.col("alike").alias("bucket")))
-    rows = staged(met.join(classes, "alike").select("bucket", F.col("first").alias("doc_id"), "n_shingles"), "buckets")
-
-    whole = staged(_whole_sets(docs, rows.select("doc_id").distinct()), "sets")
-    links = None
-    while True:
-        # The smallest document of each bucket against the others; after that it has met them all.
-        first = rows.groupBy("bucket").agg(F.min(F.struct("doc_id", "n_shingles")).alias("first"))
-        sized = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * PERCENT
-        pairs = (rows.join(first, "bucket").where("doc_id <> first.doc_id")
-                 .where(sized(F.col("n_shingles"), F.col("first.n_shingles")))
-                 .select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-        found = _linked(pairs, whole)
-        links = staged(found if links is None else links.union(found), "links")
-        parts = components(links)
-        labelled = (rows.join(first, "bucket").where("doc_id <> first.doc_id").drop("first")
-                    .join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                    .withColumn("component", F.coalesce("component", "doc_id")))
-        spread = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low <> high").select("bucket"))
-        rows = staged(labelled.join(spread, "bucket", "left_semi"), "buckets")
-        each = rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        left = each.groupBy("bucket").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("p"))
-        n_pairs, n_rows = left.agg(F.coalesce(F.sum("p"), F.lit(0.0))).first()[0], rows.count()
-        if n_pairs <= LEFT_PAIRS * n_rows:
-            break
-        rows = rows.drop("component")
-    if n_pairs:
-        other = rows.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("c"),
-                            F.col("n_shingles").alias("m"))
-        pairs = (rows.join(other, "bucket").where("doc_id < b AND component <> c")
-                 .where(sized(F.col("n_shingles"), F.col("m"))).select(F.col("doc_id").alias("a"), "b").distinct())
-        links = links.union(_linked(pairs, whole))
-    parts = components(links.union(copies))
+    rows = staged(met.join(classes, "alike").select("bucket", F.col("first").alias("doc_id"), "n_shingles", "parity"),
+                  "buckets")
+    parts = components(_connected(docs, rows).union(copies))
     return (sets.select("doc_id", "n_shingles").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
