@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.shards import in_country_shard
 from topiclens.operators import cleaning, features, profiles, topics
+from topiclens.plans.models import save_model
 from topiclens.sources import articles as article_source
 from topiclens.sources import metadata as metadata_source
 from topiclens.sources import quarantine, tokens
@@ -100,7 +101,7 @@ def train_topic_models(spark: SparkSession, paths: StagePaths, ks=(10,), max_ite
     results = None
     for k in ks:
         lda = topics.fit_topics(training, k, max_iter, seed, **settings)
-        PipelineModel(stages=[*feature_stages, lda]).write().overwrite().save(paths.model(k))
+        save_model(PipelineModel(stages=[*feature_stages, lda]), paths.model(k))
         terms = topics.leading_terms(lda, vocabulary, report_terms).persist()
         print(f"Number of topics {k}:")
         for row in topics.topic_report_lines(terms).orderBy("line_no").collect():

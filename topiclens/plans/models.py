@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topiclens.operators import features as fe
 from topiclens.operators import topics as tp
@@ -30,6 +31,9 @@ from topiclens.session import scratch_root
 # (vocabulary_size_by_min_df shows the sizes per threshold).
 CORPUS_MIN_DF = 5
 
+#: Name of the empty file that a saved model gets last.
+COMPLETE = "_COMPLETE"
+
 
 @dataclass(frozen=True)
 class TopicSettings:
@@ -80,7 +84,7 @@ def train(bags: DataFrame, settings: TopicSettings, path: str) -> TrainedModel:
         topic_concentration=settings.topic_concentration,
         doc_concentration=list(settings.doc_concentration) if settings.doc_concentration else None)
     pipeline = PipelineModel(stages=[*features.stages, lda])
-    pipeline.write().overwrite().save(f"{path}/pipeline")
+    save_model(pipeline, f"{path}/pipeline")
     return TrainedModel(pipeline, vocabulary, path)
 
 
@@ -88,35 +92,56 @@ def load(spark: SparkSession, path: str) -> TrainedModel:
     return TrainedModel(PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/vocabulary"), path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
-def _input_signature(root: str, names: list[str]) -> list:
+def save_model(pipeline: PipelineModel, path: str) -> None:
+    """Save a fitted chain, and mark it as complete once all its parts are written.
+
+    The mark lies inside the folder, so saving anew removes it first.
+    """
+    pipeline.write().overwrite().save(path)
+    fs, mark = _file_system(SparkSession.active(), f"{path}/{COMPLETE}")
+    fs.create(mark, True).close()
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a whole model lies at ``path``; an interrupted save doesn't count."""
+    return path_exists(spark, f"{path}/{COMPLETE}")
+
+
+def _input_signature(spark: SparkSession, root: str, names: list[str]) -> list:
+    """Number, size and a digest of the names, sizes and times of each table's files, on any file system."""
     signature = []
     for name in names:
-        path = os.path.join(root, f"{name}.parquet")
-        try:
-            stat = os.stat(path)
-            signature.append([name, stat.st_size, int(stat.st_mtime)])
-        except OSError:
-            signature.append([name, None, None])
+        path = f"{root.rstrip('/')}/{name}.parquet"
+        if not path_exists(spark, path):
+            signature.append([name, None])
+            continue
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        found = files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        signature.append([name, *found.first()])
     return signature
 
 
-def model_key(root: str, settings: TopicSettings) -> str:
+def model_key(spark: SparkSession, root: str, settings: TopicSettings) -> str:
+    """A name for the model of these input files and settings; it changes whenever a file does."""
     payload = {"root": os.path.abspath(root) if "://" not in root else root,
-               "inputs": _input_signature(root, ["wlp_tokens", "stop_lemmas"]),
+               "inputs": _input_signature(spark, root, ["wlp_tokens", "stop_lemmas"]),
                "settings": {k: v for k, v in asdict(settings).items() if k != "extra"}}
     return hashlib.sha1(json.dumps(payload, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
 
 def corpus_model(spark: SparkSession, root: str, bags: DataFrame, settings: TopicSettings) -> TrainedModel:
     """The model for a corpus folder and settings: loaded if saved before, else trained and saved."""
-    path = f"{scratch_root(spark)}/models/{model_key(root, settings)}"
-    if path_exists(spark, f"{path}/pipeline/metadata"):
+    path = f"{scratch_root(spark)}/models/{model_key(spark, root, settings)}"
+    if is_saved(spark, f"{path}/pipeline"):
         return load(spark, path)
     return train(bags, settings, path)

@@ -462,7 +462,7 @@ def _trained_run(spark: SparkSession, root: str, name: str) -> jobs.StagePaths:
 
 def _chain_paths(spark: SparkSession, root: str) -> jobs.StagePaths:
     """The stage folder shared by the train and inference jobs of one corpus in this session."""
-    return jobs.StagePaths(f"{scratch_root(spark)}/chain-{models.model_key(root, TopicSettings())}")
+    return jobs.StagePaths(f"{scratch_root(spark)}/chain-{models.model_key(spark, root, TopicSettings())}")
 
 
 def train_topic_models(spark: SparkSession, root: str) -> DataFrame:
@@ -480,7 +480,7 @@ def infer_article_topics(spark: SparkSession, root: str) -> DataFrame:
     Runs the training job first when no model has been saved for this corpus.
     """
     paths = _chain_paths(spark, root)
-    if not models.path_exists(spark, f"{paths.model(10)}/metadata"):
+    if not models.is_saved(spark, paths.model(10)):
         train_topic_models(spark, root).collect()
     return jobs.infer_article_topics(spark.read.parquet(paths.bags), paths.model(10), paths)
 
