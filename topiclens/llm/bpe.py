@@ -1,12 +1,13 @@
 """Byte-pair encoding of long texts by fragments, and decoding.
 
 A pair of neighbouring bytes that occurs inside no token of the vocabulary
-marks a certain cut: no merge can ever cross it.  Of those cuts the ones in
-front of white space are used, because the tokenizer's split pattern has a
-boundary there too, whatever stands before or after.  The fragments between
-the cuts are encoded independently and their ids concatenated, which gives
-the ids of the whole text.  Natural text repeats its fragments, so each task
-encodes a fragment once and looks it up from then on.
+marks a certain cut: no merge can ever cross it.  Of those cuts two kinds are
+used, because the tokenizer's split pattern has a boundary there too, whatever
+stands before or after: those in front of white space, and those between a
+letter and a punctuation mark.  The fragments between the cuts are encoded
+independently and their ids concatenated, which gives the ids of the whole
+text.  Natural text repeats its fragments, so each task encodes a fragment once
+and looks it up from then on.
 """
 
 from __future__ import annotations
@@ -15,17 +16,22 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from topiclens.llm.tables import texts
+from topiclens.llm.tables import WORD_BREAKS, texts
 
 #: Fragments kept by a worker; beyond it the worker starts afresh, which only costs time.
 CACHED_FRAGMENTS = 1_000_000
-WHITE_SPACE = b" \t\n\x0b\x0c\r"
+PRINTABLE = "".join(map(chr, range(33, 127)))
+MARKS = "".join(c for c in PRINTABLE if not c.isalnum())
+#: Letters up to the end of the extended Latin block.
+LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
 
 
 def byte_symbols() -> dict[str, int]:
@@ -44,9 +50,10 @@ def inner_pairs(tokens: list[bytes]) -> set[tuple[int, int]]:
     return {pair for token in tokens for pair in zip(token, token[1:])}
 
 
-def cuts_before_white_space(tokens: list[bytes]) -> bool:
-    """Whether a non-blank byte followed by white space is a certain cut in this vocabulary."""
-    return not any(b in WHITE_SPACE and a not in WHITE_SPACE for a, b in inner_pairs(tokens))
+def certain_ends(tokens: list[bytes], candidates: str, following: str) -> str:
+    """Those candidates behind which a cut before any of the ``following`` ASCII characters is certain."""
+    unsure = {a for a, b in inner_pairs(tokens) if chr(b) in following}
+    return "".join(c for c in candidates if c.encode()[-1] not in unsure)
 
 
 class FragmentEncoder:
@@ -67,32 +74,48 @@ class FragmentEncoder:
                             for token, i in spec["model"]["vocab"].items()} | added
         self.blanks_dropped = any(n.get("type") == "Replace" and n["pattern"].get("Regex") == r"\s+"
                                   for n in (spec["normalizer"] or {}).get("normalizers", []))
+        word_end = spec["model"].get("end_of_word_suffix") or ""
+        tokens = [bytes(symbols[c] for c in token.removesuffix(word_end) if c in symbols)
+                  for token, i in spec["model"]["vocab"].items() if i not in added]
         if self.blanks_dropped:
             self.split = str.split
-        elif cuts_before_white_space([t for i, t in self.token_bytes.items() if i not in added]):
-            self.split = re.compile(r"\s*\S+|\s+").findall
         else:
-            self.split = lambda text: [text]
+            blank, other = f"[{WORD_BREAKS}]", f"[^{WORD_BREAKS}]"
+            ends = re.escape(certain_ends(tokens, PRINTABLE, WORD_BREAKS))
+            word = f"{blank}*{other}+"
+            # A word goes on behind white space that no certain cut precedes.
+            self.split = re.compile(f"{word}(?:(?<![{ends}]){blank}+{other}+)*|{blank}+" if ends else "(?s:.+)").findall
+        letters = certain_ends(tokens, LETTERS, MARKS)
+        self.cut = re.compile(f"(?<=[{letters}])(?=[{re.escape(MARKS)}])" if letters else "(?!)").split
+        # Special tokens are found before anything is split, so a text that holds one is encoded whole.
+        self.special = re.compile("|".join(re.escape(t.decode()) for t in added.values()) or "(?!)").search
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of one text, without special tokens added around it."""
-        if self.blanks_dropped and re.search("[\x1c-\x1f]", text):  # blank to Python, not to the tokenizer
+        if self.special(text) or self.blanks_dropped and re.search("[\x1c-\x1f]", text):  # blank to Python alone
             return self._ids([text])[0]
         fragments = self.split(text)
-        known = self.known
-        new = [f for f in set(fragments) if f not in known]
+        new = [f for f in set(fragments) if f not in self.known]
         if new:
-            if len(known) + len(new) > CACHED_FRAGMENTS:
-                known.clear()
+            if len(self.known) + len(new) > CACHED_FRAGMENTS:
+                self.known.clear()
                 new = list(set(fragments))
-            known.update(zip(new, self._ids(new)))
-        return b"".join(map(known.__getitem__, fragments))
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, fragments))
+
+    def _learn(self, fragments: list[str]) -> None:
+        """Encode the parts of new fragments that are new themselves."""
+        known, parts = self.known, list(map(self.cut, fragments))
+        missing = [part for part in set(chain.from_iterable(parts)) if part not in known]
+        known.update(zip(missing, self._ids(missing)))
+        for fragment, its in zip(fragments, parts):
+            if len(its) > 1:
+                known[fragment] = b"".join(map(known.__getitem__, its))
 
     def _ids(self, fragments: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
-        return [pa.array(e.ids, pa.uint32()).buffers()[1].to_pybytes()[:4 * len(e.ids)] if len(e.ids) > 64
-                else b"".join(i.to_bytes(4, "little") for i in e.ids) for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, special tokens included; broken UTF-8 becomes replacement characters."""
