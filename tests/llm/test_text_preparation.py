@@ -131,6 +131,17 @@ def test_encoding_decoding_and_counting_equal_the_library(spark, docs, rows):
         assert {tuple(r[:3]) for r in counts.count_tokens(docs, WORDS, cache).collect()} == want
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_cuts_and_a_full_cache_change_no_ids(monkeypatch, path):
+    monkeypatch.setattr(bpe, "CACHED_FRAGMENTS", 500)
+    encoder, tokenizer, r = bpe.FragmentEncoder(path), Tokenizer.from_file(path), random.Random(4)
+    signs = [*" \t\n\r  ,.'’!?-_sStTvel019aéÉß½²…\xa0\u0338\x1c\x85<>/|µж中ſİ\u0307Σς😀", "<|endoftext|>", "'s", "'LL", "\r\n"]
+    for _ in range(5000):  # made-up texts of signs that tokenizers treat differently
+        text = "".join(r.choices(signs, k=r.randrange(30)))
+        assert list(memoryview(encoder.encode(text)).cast("I")) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.older
+
+
 def test_near_copies_equal_all_pairs(docs, rows):
     sets = {}
     for name, text, *_ in rows:

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 
 from topiclens.llm.tables import WORD_BREAKS, texts
 
-#: Fragments kept by a worker; beyond it the worker starts afresh, which only costs time.
-CACHED_FRAGMENTS = 1_000_000
+#: After so many fragments a worker starts a new cache and keeps the one before it to take from.
+CACHED_FRAGMENTS = 750_000
 PRINTABLE = "".join(map(chr, range(33, 127)))
 MARKS = "".join(c for c in PRINTABLE if not c.isalnum())
 #: Letters up to the end of the extended Latin block.
@@ -90,6 +90,7 @@ class FragmentEncoder:
         # Special tokens are found before anything is split, so a text that holds one is encoded whole.
         self.special = re.compile("|".join(re.escape(t.decode()) for t in added.values()) or "(?!)").search
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of one text, without special tokens added around it."""
@@ -99,15 +100,20 @@ class FragmentEncoder:
         new = [f for f in set(fragments) if f not in self.known]
         if new:
             if len(self.known) + len(new) > CACHED_FRAGMENTS:
-                self.known.clear()
+                self.known, self.older = {}, self.known
                 new = list(set(fragments))
             self._learn(new)
         return b"".join(map(self.known.__getitem__, fragments))
 
     def _learn(self, fragments: list[str]) -> None:
-        """Encode the parts of new fragments that are new themselves."""
-        known, parts = self.known, list(map(self.cut, fragments))
+        """Look new fragments up in the older cache, or encode those of their parts that are new too."""
+        known, older = self.known, self.older
+        known.update((f, older[f]) for f in fragments if f in older)
+        fragments = [f for f in fragments if f not in older]
+        parts = list(map(self.cut, fragments))
         missing = [part for part in set(chain.from_iterable(parts)) if part not in known]
+        known.update((part, older[part]) for part in missing if part in older)
+        missing = [part for part in missing if part not in older]
         known.update(zip(missing, self._ids(missing)))
         for fragment, its in zip(fragments, parts):
             if len(its) > 1:
