@@ -139,7 +139,7 @@ def test_cuts_and_a_full_cache_change_no_ids(monkeypatch, path):
     for _ in range(5000):  # made-up texts of signs that tokenizers treat differently
         text = "".join(r.choices(signs, k=r.randrange(30)))
         assert list(memoryview(encoder.encode(text)).cast("I")) == tokenizer.encode(text, add_special_tokens=False).ids
-    assert encoder.older
+    assert encoder.known.older
 
 
 def test_near_copies_equal_all_pairs(docs, rows):

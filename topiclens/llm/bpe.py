@@ -19,7 +19,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,8 +29,8 @@ from topiclens.llm.tables import WORD_BREAKS, texts
 CACHED_FRAGMENTS = 750_000
 PRINTABLE = "".join(map(chr, range(33, 127)))
 MARKS = "".join(c for c in PRINTABLE if not c.isalnum())
-#: Letters up to the end of the extended Latin block.
-LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
+#: Letters up to the end of the extended Latin block that are one letter in lower case too.
+LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1)
 
 
 def byte_symbols() -> dict[str, int]:
@@ -56,6 +55,23 @@ def certain_ends(tokens: list[bytes], candidates: str, following: str) -> str:
     return "".join(c for c in candidates if c.encode()[-1] not in unsure)
 
 
+class FragmentIds(dict):
+    """Ids by fragment; a new fragment is taken from the older cache, or put together from its parts."""
+
+    def __init__(self, encoder: FragmentEncoder, older: dict[str, bytes]):
+        super().__init__()
+        self.encoder, self.older = encoder, older
+
+    def __missing__(self, fragment: str) -> bytes:
+        ids = self.older.get(fragment)
+        if ids is None:
+            parts = self.encoder.cut(fragment)
+            ids = (b"".join(map(self.__getitem__, parts)) if len(parts) > 1
+                   else self.encoder.encode_part(fragment))
+        self[fragment] = ids
+        return ids
+
+
 class FragmentEncoder:
     """Ids of whole texts, as little-endian unsigned 32-bit integers."""
 
@@ -66,14 +82,15 @@ class FragmentEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merge = self.tokenizer.model.tokenize
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         symbols = byte_symbols()
         added = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
         self.token_bytes = {i: added.get(i) or bytes(symbols[c] for c in token if c in symbols)
                             for token, i in spec["model"]["vocab"].items()} | added
-        self.blanks_dropped = any(n.get("type") == "Replace" and n["pattern"].get("Regex") == r"\s+"
-                                  for n in (spec["normalizer"] or {}).get("normalizers", []))
+        steps = (spec["normalizer"] or {}).get("normalizers", [])
+        self.blanks_dropped = any(n.get("type") == "Replace" and n["pattern"].get("Regex") == r"\s+" for n in steps)
         word_end = spec["model"].get("end_of_word_suffix") or ""
         tokens = [bytes(symbols[c] for c in token.removesuffix(word_end) if c in symbols)
                   for token, i in spec["model"]["vocab"].items() if i not in added]
@@ -89,39 +106,29 @@ class FragmentEncoder:
         self.cut = re.compile(f"(?<=[{letters}])(?=[{re.escape(MARKS)}])" if letters else "(?!)").split
         # Special tokens are found before anything is split, so a text that holds one is encoded whole.
         self.special = re.compile("|".join(re.escape(t.decode()) for t in added.values()) or "(?!)").search
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        # Letters with at most one blank before them are a single word to the split pattern.
+        self.single_word = re.compile(f" ?[{LETTERS}]+").fullmatch
+        self.lowered = str.lower if any(n.get("type") == "Lowercase" for n in steps) else str
+        self.symbols = {b: c for c, b in symbols.items()}
+        self.known = FragmentIds(self, {})
 
     def encode(self, text: str) -> bytes:
         """The ids of one text, without special tokens added around it."""
         if self.special(text) or self.blanks_dropped and re.search("[\x1c-\x1f]", text):  # blank to Python alone
-            return self._ids([text])[0]
-        fragments = self.split(text)
-        new = [f for f in set(fragments) if f not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_FRAGMENTS:
-                self.known, self.older = {}, self.known
-                new = list(set(fragments))
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, fragments))
-
-    def _learn(self, fragments: list[str]) -> None:
-        """Look new fragments up in the older cache, or encode those of their parts that are new too."""
-        known, older = self.known, self.older
-        known.update((f, older[f]) for f in fragments if f in older)
-        fragments = [f for f in fragments if f not in older]
-        parts = list(map(self.cut, fragments))
-        missing = [part for part in set(chain.from_iterable(parts)) if part not in known]
-        known.update((part, older[part]) for part in missing if part in older)
-        missing = [part for part in missing if part not in older]
-        known.update(zip(missing, self._ids(missing)))
-        for fragment, its in zip(fragments, parts):
-            if len(its) > 1:
-                known[fragment] = b"".join(map(known.__getitem__, its))
-
-    def _ids(self, fragments: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
+            return self.encode_whole(text)
+        if len(self.known) > CACHED_FRAGMENTS:
+            self.known = FragmentIds(self, dict(self.known))
+        return b"".join(map(self.known.__getitem__, self.split(text)))
+
+    def encode_part(self, part: str) -> bytes:
+        """The ids of a text without certain cuts; a single word goes straight to the merges."""
+        if not self.single_word(part):
+            return self.encode_whole(part)
+        word = self.lowered(part).encode().decode("latin-1").translate(self.symbols)
+        return array("I", [token.id for token in self.merge(word)]).tobytes()
+
+    def encode_whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, special tokens included; broken UTF-8 becomes replacement characters."""
