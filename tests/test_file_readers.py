@@ -74,3 +74,17 @@ def test_scan_by_shard_name(spark, data_root):
     assert shards and all(s.split("/")[1].endswith("-us") for s in shards)
     one_month = tokens.scan_corpus_shards(read_table(spark, root, "wlp_tokens"), year="10", month="01", country=None)
     assert all(r.shard.split("/")[1].startswith("10-01-") for r in one_month.select("shard").distinct().collect())
+
+
+def test_line_numbers_do_not_shuffle_the_text(spark, tmp_path):
+    folder = tmp_path / "wlp" / "10-01-us"
+    folder.mkdir(parents=True)
+    (folder / "part-00000.txt").write_text("first\nsecond\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = line_source.read_lines(spark, str(folder))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {(r.line_no, r.line) for r in lines.collect()} == {(1, "first"), (2, "second")}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
