@@ -86,6 +86,27 @@ def test_repeated_passages(docs, rows):
     assert {r.doc_id: tuple(r[1:]) for r in suffixes.remove_repeats(docs).collect()} == want
 
 
+def test_documents_loaded_twice_keep_what_came_first(spark):
+    passage = made_up_text(2, 60)
+    texts = [passage + made_up_text(3, 80), made_up_text(4, 70) + passage, made_up_text(5, 90)]
+    once = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    want = {tuple(r) for r in suffixes.remove_repeats(once).collect()}
+    got = [tuple(r) for r in suffixes.remove_repeats(once.union(once)).collect()]
+    assert set(got) == want and len(got) == 6
+    assert Counter(r.text for r in suffixes.without_repeats(once.union(once)).collect()) == Counter(
+        2 * [r.text for r in suffixes.without_repeats(once).collect()])
+
+
+def test_of_equal_texts_without_id_one_stays(spark):
+    long, other = made_up_text(6, 90), made_up_text(7, 90)
+    df = spark.createDataFrame([(None, long), (None, long), (None, long), (None, "short"), (None, "short"),
+                                (None, None), (1, long), (2, other)], "doc_id long, text string")
+    left = Counter((r.doc_id, r.text) for r in suffixes.without_repeats(df).collect())
+    assert left == {(None, long): 1, (None, ""): 2, (None, "short"): 2, (None, None): 1, (1, ""): 1, (2, other): 1}
+    removed = Counter((r.doc_id, r.n_removed) for r in suffixes.remove_repeats(df).collect())
+    assert removed == {(None, 0): 4, (None, len(long)): 2, (1, len(long)): 1, (2, 0): 1}
+
+
 def test_packing_keeps_every_piece_and_leaves_no_gap(docs, rows):
     tokenizer = Tokenizer.from_file(WORDS)
     want = set()

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topiclens.llm.tables import slices
+from topiclens.llm.tables import slices, texts
 
 #: Bytes hashed at an anchor.
 GRAM = 16
@@ -255,7 +255,7 @@ def _later_strings(entries: list[tuple], length: int) -> Iterator[tuple]:
 def repeated_spans(around: DataFrame, length: int) -> DataFrame:
     """doc, tie, start and end of bytes whose string also starts earlier."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, held, size, anchor, last = [], [], 0, None, None
+        group, held, size, anchor, last, place = [], [], 0, None, None, None
 
         def close() -> list[tuple]:
             nonlocal group, size
@@ -277,10 +277,13 @@ def repeated_spans(around: DataFrame, length: int) -> DataFrame:
             for key, data, doc, tie, first, within in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != anchor:
                     found += close()
-                    anchor, last = key, None
+                    anchor, last, place = key, None, None
                     if size > SORT_BYTES:
                         found += _later_strings(held, length)
                         held, size = [], 0
+                if (doc, tie, first) == place:  # a row that repeats id and text is the same document
+                    continue
+                place = doc, tie, first
                 if (data, within) == last:  # rows are sorted, so the first of equal surroundings has come before
                     found.append((doc, tie, first, first + len(data)))
                 else:
@@ -306,6 +309,23 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
+def _with_spans(docs: DataFrame, length: int) -> DataFrame:
+    """The rows of ``docs`` and, as __spans, what to cut from their texts.
+
+    Rows without id are documents of their own.  One that repeats the text of
+    another consists of repeats only, so all but one of them lose it whole.
+    """
+    text = F.coalesce("text", F.lit(""))
+    tie, size = F.xxhash64("doc_id", text), F.octet_length(text).cast("long")
+    turn = F.row_number().over(Window.partitionBy(tie).orderBy(tie))
+    rows = docs.where("doc_id IS NOT NULL").withColumn("__again", F.lit(False)).union(
+        docs.where("doc_id IS NULL").withColumn("__again", turn > 1))
+    spans = find_repeats(docs, length).select(F.col("tie").alias("__tie"), F.col("spans").alias("__spans"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end")))
+    return rows.join(spans, tie == F.col("__tie"), "left").select(
+        *docs.columns, F.when(F.col("__again") & (size >= length), whole).otherwise(F.col("__spans")).alias("__spans"))
+
+
 def _cut(data: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     """What is left of a text, and how many runs of bytes went."""
     kept, at, runs = [], 0, 0
@@ -323,12 +343,13 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Documents count in ascending doc_id order, those without id first.  A
     null text is empty.  Rows of one id with different texts are ordered by a
     digest of the text; rows that repeat id and text are one document, and
-    each has its result.
+    each has its result.  Rows without id are documents of their own, so of
+    those with equal texts one counts as the first.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for name, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "spans"))):
+            for name, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "__spans"))):
                 data = text.as_py().encode()
                 kept, runs = _cut(data, spans.as_py())
                 rows.append((name.as_py(), len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
@@ -337,9 +358,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     whole = pa.int64()
     schema = pa.schema([("doc_id", whole), ("n_bytes", whole), ("n_removed", whole), ("n_spans", whole),
                         ("kept_sha256", pa.string())])
-    rows = _keyed(docs).join(find_repeats(docs, length), "tie", "left")
-    rows = rows.select(F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc_id"), "text", "spans")
-    return rows.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return _with_spans(texts(docs), length).mapInArrow(
+        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -356,6 +376,4 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 names)
 
     names = docs.columns
-    spans = find_repeats(docs, length).select(F.col("tie").alias("__tie"), F.col("spans").alias("__spans"))
-    marked = docs.join(spans, F.xxhash64("doc_id", F.coalesce("text", F.lit(""))) == F.col("__tie"), "left")
-    return marked.select(*names, "__spans").mapInArrow(run, docs.schema)
+    return _with_spans(docs, length).mapInArrow(run, docs.schema)
