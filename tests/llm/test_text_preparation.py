@@ -179,6 +179,16 @@ def test_near_copies_equal_all_pairs(docs, rows):
         i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_near_copies_are_found_in_a_table_joined_to_itself(spark):
+    r, texts = random.Random(8), []
+    for i in range(30):
+        text = made_up_text(100 + i, 60).split()
+        texts += [" ".join(text), " ".join([*text[:-1], f"end{r.random()}"])]
+    once = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(row.doc_id, row.component_id) for row in shingles.near_copies(once.union(once)).collect()}
+    assert got == {(i, i - i % 2) for i in range(60)}
+
+
 def test_near_vectors_equal_all_pairs(spark):
     random_ = np.random.default_rng(3)
     base = random_.normal(size=(40, 8))

@@ -264,7 +264,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     # Groups meet in the buckets of their prefix shingles; a group with several members is a bucket as well.
     groups = classes.groupBy("alike").agg(F.min("first").alias("doc_id"), F.count("*").alias("members"))
-    shared = keyed.join(groups, ["alike", "doc_id"], "left_semi").select("alike", F.explode("prefix").alias("bucket"))
+    # Rows that repeat an id count once, or a group would cancel itself out below.
+    shared = (keyed.join(groups, ["alike", "doc_id"], "left_semi").select("alike", "doc_id", "prefix").distinct()
+              .select("alike", F.explode("prefix").alias("bucket")))
     # Shingles that the same groups share make one bucket.
     often = shared.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("alike")).alias("x"),
                                          F.bit_xor(F.xxhash64("alike", F.lit(1))).alias("y")).where("n > 1")
