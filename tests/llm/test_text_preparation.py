@@ -212,6 +212,12 @@ def test_toxicity_finds_misspelt_insults_in_texts_it_has_not_seen():
     assert (score[:50] > 0.5).mean() > 0.9 and (score[50:] < 0.5).mean() > 0.9
 
 
+def test_labels_that_teach_nothing_drop_no_document(spark, docs, rows):
+    for labels in [], [(i, 1) for i in range(16)], [(i, i % 2) for i in range(16)]:
+        table = spark.createDataFrame(labels, "doc_id long, toxic int")
+        assert toxicity.drop_toxic(docs, table).count() == len(rows)
+
+
 def test_page_text_without_what_surrounds_it(spark):
     paragraph = "<p>Long enough to be read &amp; understood by anyone who comes by.</p>"
     html = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><ul><li><a href=1>Menu</a>"

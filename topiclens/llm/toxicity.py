@@ -25,6 +25,8 @@ DIMENSIONS = 8
 TRAIN_PER_CLASS = 1000
 #: Standard errors by which an n-gram's share of documents must differ between the classes.
 SIGNIFICANCE = 4
+#: The score of every text if the labels teach nothing; below one half, so that no document counts as toxic then.
+UNTAUGHT = 0.25
 SLICE_BYTES = 4 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,14 +68,13 @@ def telling(column: np.ndarray, label: np.ndarray, y: np.ndarray) -> np.ndarray:
 def train(texts: list[str], labels: list[int], epochs: int = 60, rate: float = 0.5, seed: int = 0) -> np.ndarray:
     """One weight per n-gram bucket, the last entry being the bias.
 
-    Without both classes the weights are zero and every score is the share
-    of toxic labels (0.5 without labels).
+    Without labels of both classes, or an n-gram that tells them apart, only
+    the bias is set and every score is UNTAUGHT.
     """
     y = np.array(labels, np.float64)
     weights = np.zeros(BUCKETS + 1)
+    weights[-1] = np.log(UNTAUGHT / (1 - UNTAUGHT))
     if len(set(labels)) < 2:
-        share = (y.sum() + 0.5) / (len(y) + 1)
-        weights[-1] = np.log(share / (1 - share))
         return weights
     rows, columns, values = [], [], []
     for row, text in enumerate(texts):
