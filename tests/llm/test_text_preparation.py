@@ -231,6 +231,16 @@ def test_page_text_without_what_surrounds_it(spark):
     assert got[20].text == got[21].text == ""
 
 
+@pytest.mark.parametrize("box, beside", [("<div class=content>", ""), ("<div>", "Beside ")])
+def test_page_text_without_article_tags(spark, box, beside):
+    paragraph = "<p>Long enough to be read by anyone who comes by.</p>"
+    html = (f"<html><body><nav><ul><li><a href=1>Menu</a></ul></nav><div>Beside</div>{box}{paragraph * 3}</div>"
+            "<div class=footer><p>Foot</p></div></body></html>")
+    df = spark.createDataFrame([(i, "u", html) for i in range(20)], "page_id long, url string, html string")
+    want = beside + " ".join(["Long enough to be read by anyone who comes by."] * 3)
+    assert {r.text for r in pages.extract_text(df).collect()} == {want}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], COLUMNS)
     assert quality.judge(none).count() == shingles.near_copies(none).count() == 0

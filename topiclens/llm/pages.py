@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pages used for training, those with the smallest hashes of their ids.
+#: Pages used for training, those with the smallest hashes of their ids among the ones that name their article.
 TRAIN_PAGES = 400
 
 # Elements that never hold page text, that have no end tag, and that belong to the text around them.
@@ -199,9 +199,34 @@ def train(pages: list[str]) -> ContentModel:
     return model.finish()
 
 
-def main_text(html: str, model: ContentModel) -> str:
+def training_pages(rows: DataFrame) -> list[str]:
+    """The pages to learn from; growing shares of the table are searched until there are enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([1 in label(Page(html.as_py())) for html in batch.column("html")], pa.bool_()))
+
+    rows = rows.select(F.xxhash64("page_id").alias("place"), "page_id", "html")
+    found, start, share = [], -(1 << 63), 2 * TRAIN_PAGES / max(rows.count(), 1)
+    while len(found) < TRAIN_PAGES and start < 1 << 63:
+        end = min(int((share - 0.5) * 2 ** 64), 1 << 63)
+        part = rows.where(F.col("place").between(start, end - 1)).mapInArrow(run, rows.schema)
+        found += part.orderBy("place", "page_id", F.xxhash64("html")).limit(TRAIN_PAGES - len(found)).collect()
+        start, share = end, share * 8
+    return [r.html for r in found]
+
+
+def outside_asides(page: Page) -> list[bool]:
+    """Which elements are in nothing named as an aside."""
+    outside: list[bool] = []
+    for parent, hint in zip(page.parents, page.hints):
+        outside.append(hint != 1 and (parent < 0 or outside[parent]))
+    return outside
+
+
+def main_text(html: str, model: ContentModel | None) -> str:
+    """The text of what is probably content; without a model, of all that is outside asides."""
     page = Page(html)
-    content = [p > 0.5 for p in model.marginals(page.parents, page.looks())]
+    content = [p > 0.5 for p in model.marginals(page.parents, page.looks())] if model else outside_asides(page)
     return " ".join("".join([text if content[block] else "\n" for block, text in page.texts]).split())
 
 
@@ -210,12 +235,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     References are decoded, white space becomes one blank and blocks are
     joined by one.  A page without content, or with null html, has an empty
-    text.  Null and repeated ids are kept as they are.
+    text.  If no page of the table names its article, by tag, class, id or
+    role, all text outside menus, footers and other asides is kept.  Null and
+    repeated ids are kept as they are.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    named = rows.where(F.lower("html").rlike("<(article|main)[ >]"))
-    sample = named.orderBy(F.xxhash64("page_id"), "page_id", F.xxhash64("html")).limit(TRAIN_PAGES).select("html")
-    model = train([r.html for r in sample.collect()])
+    sample = training_pages(rows)
+    model = train(sample) if sample else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
