@@ -203,6 +203,40 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all(got[i].component_id == i and got[i].kept and not got[i].n_links for i in range(900, 904))
 
 
+def test_rare_links_in_labels_of_several_shards_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 700)
+    random_ = np.random.default_rng(5)
+    vectors = random_.normal(size=(2000, 48))
+    vectors[1960:] = vectors[:40] + random_.normal(size=(40, 48)) * 0.05
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.98) & ~np.eye(2000, dtype=bool)
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+                               "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in neighbours.near_vectors(df).collect()}
+    assert [got[i] for i in range(2000)] == close.sum(axis=1).tolist() and close.sum() >= 80
+
+
+def test_rare_links_are_found_where_the_graph_leads_nowhere():
+    random_ = np.random.default_rng(7)
+    vectors, others = random_.normal(size=(2, 3000, 32))
+    others[:5] = vectors[:5]
+    vectors, others = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (vectors, others))
+    graph = neighbours.SmallWorld(vectors)
+    graph.layers = [(nodes, np.full_like(links, -1)) for nodes, links in graph.layers]
+    q, node = graph.within(others, 0.98)
+    assert sorted(zip(q.tolist(), node.tolist())) == [(i, i) for i in range(5)]
+
+
+def test_common_links_are_found_by_graph():
+    random_ = np.random.default_rng(6)
+    base = random_.normal(size=(1500, 16))
+    vectors = np.concatenate([base, base + random_.normal(size=base.shape) * 0.05])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    q, node = neighbours.SmallWorld(vectors).within(vectors, 0.98, own=True)
+    want = (vectors @ vectors.T >= 0.98) & ~np.eye(3000, dtype=bool)
+    assert want[q, node].all() and len(set(zip(q.tolist(), node.tolist()))) == len(q) >= 0.98 * want.sum()
+
+
 def test_toxicity_finds_misspelt_insults_in_texts_it_has_not_seen():
     insults = ["moronic", "worthless", "disgusting"]  # made-up examples of toxic texts
     texts = [made_up_text(i, 60) + (f" {insults[i % 3]} " * 2 if i % 4 == 0 else "") for i in range(400)]

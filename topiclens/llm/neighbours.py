@@ -2,10 +2,11 @@
 
 Equal vectors are one entry.  The entries of each label are dealt into shards
 of bounded size, and each shard gets a hierarchy of neighbour graphs.  Every
-entry is looked up in every shard of its label.  A random part of the lookups
-is audited against a full scan of the shard, and the search beams are widened
-until the audit finds nearly everything.  All similarities that count are
-computed anew in double precision.
+entry is looked up in every shard of its label.  Random lookups are audited
+against a full scan of the shard until enough of them have links, and the
+search beams are widened until the audit finds nearly everything.  Where too
+few have links for an audit, all are scanned.  All similarities that count
+are computed anew in double precision.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ SHARD_ROWS = 20_000
 DEGREE = 16
 BATCH = 1024
 QUERIES = 256
+#: Lookups with links, but too few to fill a beam, that an audit needs.
 AUDITED = 200
 RECALL = 0.995
 FIRST_BEAM = 24
@@ -119,43 +121,53 @@ class SmallWorld:
             ids, similar, open_ = (np.take_along_axis(x, keep, 1) for x in (ids, similar, open_))
         return ids, similar
 
-    def within(self, queries: np.ndarray, least: float, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def within(self, queries: np.ndarray, least: float, own: bool = False, seed: int = 0) -> tuple:
         """Pairs (query, node) with a cosine of at least ``least``.
 
+        With ``own`` the queries are the nodes, and none is paired with itself.
         A query whose beam fills up with hits has more of them, so it scans
         the shard; so does everything once beams are as wide as a tenth of it.
         """
         n, exact = len(self.vectors), queries.astype(np.float32)
-        sample = np.random.default_rng(seed).permutation(len(queries))[:AUDITED]
-        q, node = self._scan(queries, sample, least)
-        truth = set(zip(q.tolist(), node.tolist()))
+        order = np.random.default_rng(seed).permutation(len(queries))
+        true_q, true_node, audited, few = np.zeros(0, int), np.zeros(0, int), 0, 0
         beam = FIRST_BEAM
+        while audited < len(order) and (few < AUDITED or beam * 10 >= n):
+            q, node = self._scan(queries, order[audited:audited + QUERIES], least, own)
+            true_q, true_node = np.concatenate([true_q, q]), np.concatenate([true_node, node])
+            few += np.count_nonzero(np.unique(q, return_counts=True)[1] * 2 <= FIRST_BEAM)
+            audited += QUERIES
+        if audited >= len(order):
+            return true_q, true_node
         while beam * 10 < n:
             ids, similar = self._find(exact, beam, self.layers)
             hit = similar >= least - 1e-4
             full = hit.sum(axis=1) * 2 > beam
             q, c = np.nonzero(hit & ~full[:, None])
-            q, node = self._verify(queries, q, ids[q, c], least)
-            more_q, more_node = self._scan(queries, np.flatnonzero(full), least)
+            q, node = self._verify(queries, q, ids[q, c], least, own)
+            more_q, more_node = self._scan(queries, np.flatnonzero(full), least, own)
             q, node = np.concatenate([q, more_q]), np.concatenate([node, more_node])
-            audited = np.isin(q, sample)
-            if len(truth & set(zip(q[audited].tolist(), node[audited].tolist()))) >= RECALL * len(truth):
-                return q, node
+            missed = np.unique(true_q[~np.isin(true_q * n + true_node, q * n + node)])
+            if len(missed) <= (1 - RECALL) * few:
+                rest = np.isin(q, order[audited:])
+                return np.concatenate([true_q, q[rest]]), np.concatenate([true_node, node[rest]])
             beam *= 2
-        return self._scan(queries, np.arange(len(queries)), least)
+        return self._scan(queries, order, least, own)
 
-    def _scan(self, queries: np.ndarray, rows: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    def _scan(self, queries: np.ndarray, rows: np.ndarray, least: float, own: bool) -> tuple[np.ndarray, np.ndarray]:
         found = [(np.zeros(0, int), np.zeros(0, int))]
         for at in range(0, len(rows), QUERIES):
             part = rows[at:at + QUERIES]
             q, node = np.nonzero(queries[part].astype(np.float32) @ self.vectors.T >= least - 1e-4)
-            found.append(self._verify(queries, part[q], node, least))
+            found.append(self._verify(queries, part[q], node, least, own))
         return tuple(np.concatenate(x) for x in zip(*found))
 
-    def _verify(self, queries: np.ndarray, q: np.ndarray, node: np.ndarray, least: float) -> tuple:
+    def _verify(self, queries: np.ndarray, q: np.ndarray, node: np.ndarray, least: float, own: bool) -> tuple:
         keep = [np.einsum("nd,nd->n", queries[q[i:i + 65536]], self.exact[node[i:i + 65536]]) >= least
                 for i in range(0, len(q), 65536)]
         keep = np.concatenate(keep) if keep else np.zeros(0, bool)
+        if own:
+            keep &= q != node
         return q[keep], node[keep]
 
 
@@ -182,21 +194,20 @@ def _build(table: pa.Table) -> pa.Table:
 def _lookup(least: float):
     def run(table: pa.Table) -> pa.Table:
         row = {name: table.column(name)[0].as_py() for name in table.column_names}
-        side = {}
+        side, graphs = {}, {}
         for s in "ab":
             ids = np.array(row[f"entries_{s}"], np.int64)
             side[s] = ids, np.array(row[f"copies_{s}"], np.int64), np.frombuffer(
                 row[f"vectors_{s}"]).reshape(len(ids), -1)
-        graph = SmallWorld.__new__(SmallWorld)
-        graph.exact, graph.layers = side["b"][2], pickle.loads(row["layers_b"])
-        graph.vectors = graph.exact.astype(np.float32)
-        q, node = graph.within(side["a"][2], least)
+            graph = graphs[s] = SmallWorld.__new__(SmallWorld)
+            graph.exact, graph.layers = side[s][2], pickle.loads(row[f"layers_{s}"])
+            graph.vectors = graph.exact.astype(np.float32)
         same = row["a"] == row["b"]
-        if same:  # a link found from either end counts for both
-            q, node = np.concatenate([q, node]), np.concatenate([node, q])
-            pairs = np.unique(q * len(graph.vectors) + node)
-            q, node = pairs // len(graph.vectors), pairs % len(graph.vectors)
-            q, node = q[q != node], node[q != node]
+        there = graphs["b"].within(side["a"][2], least, same)
+        back = there if same else graphs["a"].within(side["b"][2], least)
+        # A link found from either end counts for both.
+        pairs = np.unique(np.concatenate([there[0], back[1]]) * len(side["b"][0]) + np.concatenate([there[1], back[0]]))
+        q, node = pairs // len(side["b"][0]), pairs % len(side["b"][0])
         found = []
         sides = [("a", "b", q, node)] if same else [("a", "b", q, node), ("b", "a", node, q)]
         for mine, other, i, j in sides:
@@ -251,8 +262,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
                 "vectors binary, layers binary"), "graphs")
 
     def named(side: str) -> DataFrame:
-        kept = ["entries", "copies", "vectors"] + ["layers"] * (side == "b")
-        return index.select("label", "size", F.col("shard").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in kept))
+        return index.select("label", "size", F.col("shard").alias(side), *(
+            F.col(c).alias(f"{c}_{side}") for c in ("entries", "copies", "vectors", "layers")))
 
     pairs = named("a").join(named("b"), ["label", "size"]).where("a <= b")
     found = staged(pairs.groupBy("label", "size", "a", "b").applyInArrow(
