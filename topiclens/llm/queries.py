@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topiclens.llm import bpe, counts, neighbours, packing, pages, quality, shingles, suffixes, tokenfile, toxicity
+from topiclens.llm import (bpe, compression, counts, infill, neighbours, packing, pages, quality, shingles, suffixes,
+                           tokenfile, toxicity)
 from topiclens.llm.tables import read
 from topiclens.session import new_scratch_dir
 
@@ -70,3 +71,13 @@ def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of all documents, starting from an empty cache."""
     return counts.count_tokens(read(spark, root, "documents"), tokenizer("word_bpe_49k.json"),
                                new_scratch_dir(spark, "counts"))
+
+
+def make_infill_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of one fill-in-the-middle example per document, and of the text restored from it."""
+    return infill.digests(infill.fill_in_middle(read(spark, root, "documents")))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is good, by how well it compresses with good and bad passages."""
+    return compression.classify(read(spark, root, "documents"), read(spark, root, "labels"))
