@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topiclens.llm import (bpe, compression, counts, infill, neighbours, packing, pages, quality, shingles, suffixes,
-                           tokenfile, toxicity)
+from topiclens.llm import (bpe, compression, counts, infill, neighbours, packing, pages, phrases, quality, shingles,
+                           suffixes, tokenfile, toxicity)
 from topiclens.llm.tables import read
 from topiclens.session import new_scratch_dir
 
@@ -81,3 +81,8 @@ def make_infill_examples(spark: SparkSession, root: str) -> DataFrame:
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is good, by how well it compresses with good and bad passages."""
     return compression.classify(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2000 phrases whose words occur together most above chance."""
+    return phrases.collocations(read(spark, root, "documents"))
