@@ -10,10 +10,10 @@ up to a given length are listed with their counts without looking at any text
 again.
 
 The shards' counts are summed by phrase.  A phrase can't be frequent unless
-its words and word pairs are, so each shard first learns which of its words
-are frequent in the whole language, then which of its pairs, and only goes on
-with those.  What a shard is told concerns its own words alone, so nothing
-that grows with the corpus is broadcast or held by one task.
+its pairs of words are, so the shards first list their pairs in short form,
+each is told which of its own are frequent in the whole language, and it goes
+on with those alone.  Nothing that grows with the corpus is broadcast or held
+by one task.
 """
 
 from __future__ import annotations
@@ -31,10 +31,14 @@ from pyspark.sql import functions as F
 from topiclens.llm.tables import staged
 
 #: Text that goes into one shard; only a single longer document makes it larger.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
+#: Words in the corpus for each part that the pairs are dealt into, which bounds what a task counts at once.
+PAIRS_PER_PART = 4_000_000
 LONGEST = 5
 UNKNOWN_LANGUAGE = "und"
 
+_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+_COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("a", pa.int64())])
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _WORD, _BLANK, _BREAK = 0, 1, 2
@@ -163,26 +167,20 @@ class WordIndex:
             yield Phrases(rows, ends - rows, self.codes[self.place[rows][:, None] + np.arange(length)])
 
 
-def keep_words(codes: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """The sequence with a break in place of each word that isn't kept; breaks in a row become one."""
-    wanted = np.zeros(int(codes.max(initial=0)) + 1, bool)
-    wanted[kept] = True
-    codes = np.where(wanted[codes], codes, 0)
-    return codes[(codes > 0) | (np.concatenate([[0], codes[:-1]]) > 0)]
+def pair_keys(first: np.ndarray, second: np.ndarray, parts: int) -> np.ndarray:
+    """A number for each pair of words, from their hashes: its part in the upper half, a 32-bit key in the lower."""
+    mixed = (first * _ODD[0] + second) * _ODD[1]
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= _ODD[0]
+    return ((mixed >> np.uint64(32)) % np.uint64(parts)) << np.uint64(32) | mixed & np.uint64(0xFFFFFFFF)
 
 
-def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first.astype(np.int64) << 32) | second
-
-
-def keep_pairs(codes: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """The sequence with a break inside each pair of words that isn't kept; words in no kept pair are left out."""
-    linked = np.append(np.isin(pair_codes(codes[:-1], codes[1:]), kept), False)
+def keep_pairs(codes: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The sequence with a break after each word that isn't linked to the next; words without any link are left out."""
     used = linked | np.concatenate([[False], linked[:-1]])
     spaced = np.zeros((len(codes), 2), codes.dtype)
     spaced[:, 0] = codes
-    wanted = np.stack([used, used & ~linked], axis=1)
-    return spaced[wanted]
+    return spaced[np.stack([used, used & ~linked], axis=1)]
 
 
 def spelt(words: pa.Array, numbers: np.ndarray) -> pa.Array:
@@ -190,46 +188,61 @@ def spelt(words: pa.Array, numbers: np.ndarray) -> pa.Array:
     return pc.binary_join_element_wise(*(words.take(pa.array(column - 1)) for column in numbers.T), " ")
 
 
-def _column(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
-    return np.asarray(batch.column(name)[row].values)
-
-
-def frequent_pairs(known: DataFrame, least: int) -> DataFrame:
-    """(lang, shard, phrase, pair, a): the frequent pairs of words, once for each shard that holds them."""
+def pair_counts(stored: DataFrame, parts: int, least: int) -> DataFrame:
+    """(part, shard, keys, counts): each shard's pairs of words by part, six bytes a pair, counts up to ``least``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                codes = keep_words(np.frombuffer(batch.column("codes")[row].as_py(), np.int32),
-                                   _column(batch, "frequent", row))
-                *_, pairs = WordIndex(codes, 2).phrases(2)
-                size = len(pairs.row)
+            for shard, codes, hashes in zip(*(batch.column(c) for c in ("shard", "codes", "hashes"))):
+                _, pairs = WordIndex(np.frombuffer(codes.as_py(), np.int32), 2).phrases(2)
+                hashes = np.asarray(hashes.values).view(np.uint64)[pairs.words - 1]
+                keys = pair_keys(hashes[:, 0], hashes[:, 1], parts)
+                order = np.argsort(keys)
+                keys, counts = keys[order], np.minimum(pairs.count[order], least).astype(np.uint16)
+                part = (keys >> np.uint64(32)).astype(np.int64)
+                edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist() if len(part) else [0]
+                slots = list(zip(edges, edges[1:]))
+                short = keys.astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch.column("lang")[row], size), pa.repeat(batch.column("shard")[row], size),
-                     spelt(batch.column("words")[row].values, pairs.words),
-                     pa.array(pair_codes(pairs.words[:, 0], pairs.words[:, 1])), pa.array(pairs.count, pa.int64())],
-                    names=["lang", "shard", "phrase", "pair", "count"])
-
-    counted = known.mapInArrow(run, "lang string, shard string, phrase string, pair long, count long")
-    total = F.sum("count").over(Window.partitionBy("lang", "phrase"))  # one row per shard at most
-    return counted.withColumn("a", total).where(F.col("a") >= least).drop("count")
-
-
-def longer_phrases(known: DataFrame, least: int, longest: int) -> DataFrame:
-    """(lang, phrase, a): the frequent phrases of three words or more."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                codes = keep_words(np.frombuffer(batch.column("codes")[row].as_py(), np.int32),
-                                   _column(batch, "frequent", row))
-                index = WordIndex(keep_pairs(codes, _column(batch, "pairs", row)), longest)
-                for found in list(index.phrases(longest))[2:]:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(batch.column("lang")[row], len(found.row)),
-                         spelt(batch.column("words")[row].values, found.words), pa.array(found.count, pa.int64())],
-                        names=["lang", "phrase", "a"])
-
-    counted = known.mapInArrow(run, "lang string, phrase string, a long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+                    [pa.array(part[edges[:-1]], pa.int64()), pa.repeat(shard, len(slots)),
+                     pa.array([short[a:b].tobytes() for a, b in slots], pa.binary()),
+                     pa.array([counts[a:b].tobytes() for a, b in slots], pa.binary())],
+                    names=["part", "shard", "keys", "counts"])
+
+    return stored.mapInArrow(run, "part long, shard string, keys binary, counts binary")
+
+
+def frequent_keys(counted: DataFrame, least: int) -> DataFrame:
+    """(shard, part, keys): of each shard's pairs, the keys of those that all shards together hold ``least`` times."""
+    def run(group: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k.as_py(), np.uint32) for k in group.column("keys")]
+        counts = np.concatenate([np.frombuffer(c.as_py(), np.uint16) for c in group.column("counts")])
+        _, which = np.unique(np.concatenate(keys), return_inverse=True)
+        often = (np.bincount(which, counts) >= least)[which]
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        kept = [k[o].tobytes() for k, o in zip(keys, np.split(often, ends))]
+        return pa.table({"shard": group.column("shard"), "part": group.column("part"), "keys": pa.array(kept, pa.binary())})
+
+    return counted.groupBy("part").applyInArrow(run, "shard string, part long, keys binary")
+
+
+def phrase_counts(stored: DataFrame, told: DataFrame, parts: int, longest: int) -> DataFrame:
+    """(lang, phrase, a): the phrases of two words or more in each shard whose pairs are all among those told to it."""
+    def run(shard: pa.Table, told: pa.Table) -> pa.Table:
+        names, tables = ["lang", "phrase", "a"], []
+        if len(shard) and len(told):
+            lang, words, codes, hashes = (shard.column(c)[0] for c in ("lang", "words", "codes", "hashes"))
+            codes = np.frombuffer(codes.as_py(), np.int32)
+            hashes = np.concatenate([[0], np.asarray(hashes.values)]).view(np.uint64)[codes]
+            known = np.concatenate([np.frombuffer(k.as_py(), np.uint32) | np.uint64(p.as_py() << 32)
+                                    for p, k in zip(told.column("part"), told.column("keys"))])
+            linked = np.isin(pair_keys(hashes[:-1], hashes[1:], parts), known) & (codes[:-1] > 0) & (codes[1:] > 0)
+            index = WordIndex(keep_pairs(codes, np.append(linked, False)), longest)
+            for found in list(index.phrases(longest))[1:]:
+                tables.append(pa.table([pa.repeat(lang, len(found.row)), spelt(words.values, found.words),
+                                        pa.array(found.count, pa.int64())], names=names))
+        return pa.concat_tables(tables) if tables else pa.table([[], [], []], schema=_COUNTED)
+
+    return stored.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(run, "lang string, phrase string, a long")
 
 
 # ---------------------------------------------------------------- frequent phrases and their scores
@@ -240,18 +253,16 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = LONGEST)
     too; ``n`` counts all words of the language.
     """
     stored = staged(shards(docs), "word-shards")
-    counted = stored.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")) \
-        .select("shard", "lang", (F.col("at") + 1).alias("number"), F.col("w.words").alias("phrase"),
-                F.col("w.counts").alias("count"))
-    words = staged(counted.groupBy("lang", "phrase").agg(F.sum("count").alias("a")).where(F.col("a") >= least), "words")
     totals = stored.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, c: s + c)).alias("n"))
-    told = counted.join(words, ["lang", "phrase"]).groupBy("shard").agg(F.collect_list("number").alias("frequent"))
-    known = staged(stored.join(told, "shard").select("shard", "lang", "words", "codes", "frequent"), "known-words")
-    pairs = staged(frequent_pairs(known, least), "word-pairs")
-    told = pairs.groupBy("shard").agg(F.collect_list("pair").alias("pairs"))
-    longer = longer_phrases(known.join(told, "shard"), least, longest)
-    found = words.unionByName(pairs.select("lang", "phrase", "a").distinct()).unionByName(longer)
-    return staged(found.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("length"), "a"), "phrases"), totals
+    total = totals.agg(F.sum("n")).first()[0] or 0
+    parts = 1 + total // PAIRS_PER_PART
+    words = stored.select("lang", F.inline(F.arrays_zip(F.col("words").alias("phrase"), F.col("counts").alias("a"))))
+    hashed = stored.select("shard", "lang", "words", "codes", F.transform("words", lambda w: F.xxhash64("lang", w)).alias("hashes"))
+    told = frequent_keys(pair_counts(hashed.select("shard", "codes", "hashes"), parts, least), least)
+    longer = phrase_counts(hashed, told.where(F.length("keys") > 0), parts, longest)
+    found = [counted.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+             for counted in (words, longer)]
+    return staged(found[0].unionByName(found[1]).withColumn("length", F.size(F.split("phrase", " "))), "phrases"), totals
 
 
 def _part(start: Column | int, length: Column | int) -> Column:
