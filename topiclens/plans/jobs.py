@@ -133,13 +133,20 @@ def top_topic_articles_with_text(mixtures: DataFrame, metadata: DataFrame, text_
                                  n: int = 1000) -> DataFrame:
     """The n articles of one country with the largest topic share, with their full text.
 
-    The selection (at most n rows, so broadcast) is made before any text is
-    touched, and text is read only from that country's shards; on files the
-    shard filter is the path glob ``text/*-*-<cc>/*``.
+    Text is read only from that country's shards.
     """
+    return save_top_articles(mixtures, metadata, country_articles(text_lines, country), paths, country, topic, n)
+
+
+def country_articles(text_lines: DataFrame, country: str) -> DataFrame:
+    """The articles in one country's shards."""
+    return article_source.parse_articles(text_lines.where(in_country_shard("shard", country.lower())))
+
+
+def save_top_articles(mixtures: DataFrame, metadata: DataFrame, texts: DataFrame, paths: StagePaths,
+                      country: str = "US", topic: int = 8, n: int = 1000) -> DataFrame:
+    """The selection over parsed articles; at most n rows are chosen, so they are broadcast to the texts."""
     selected = profiles.top_documents(profiles.attach_metadata(mixtures, metadata), country, topic, n)
-    country_lines = text_lines.where(in_country_shard("shard", country.lower()))
-    texts = article_source.parse_articles(country_lines)
     return rewrite_stage(profiles.attach_text(selected, texts, n), paths.top_articles)
 
 

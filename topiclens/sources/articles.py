@@ -22,6 +22,14 @@ def parse_articles(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_article_line(lines: DataFrame) -> DataFrame:
+    """Every article line as text_id, text, shard, line; ``line`` keeps a malformed one and is NULL for the others."""
+    return lines.select(
+        F.when(_well_formed(), F.regexp_extract("line", ARTICLE_LINE_PATTERN, 1)).cast("bigint").alias("text_id"),
+        F.when(_well_formed(), F.regexp_extract("line", ARTICLE_LINE_PATTERN, 2)).alias("text"),
+        "shard", F.when(~_well_formed(), F.col("line")).alias("line"))
+
+
 def malformed_articles(lines: DataFrame) -> DataFrame:
     return lines.where(~_well_formed()).select(
         F.lit("text_lines").alias("input"), "shard", "line_no",
@@ -29,6 +37,6 @@ def malformed_articles(lines: DataFrame) -> DataFrame:
 
 
 def read_article_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Article text files as (shard, line_no, line); select one country with a glob such as
-    ``text/*-*-us/*`` so other countries' files are never opened."""
-    return read_lines(spark, paths)
+    """Article text files as (shard, line_no, line), unnumbered; select one country with
+    ``tokens.shard_glob`` so other countries' files are never opened."""
+    return read_lines(spark, paths, numbered=False)

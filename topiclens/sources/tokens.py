@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.shards import in_country_shard, shard_month, shard_year
 from topiclens.functions.text import tab_fields
-from topiclens.sources.lines import SHARD_FROM_PATH
+from topiclens.sources.lines import shard_name
 
 TOKEN_COLUMNS = ["text_id", "seq", "word", "lemma", "pos"]
 
@@ -30,13 +30,18 @@ def valid_tokens(tokens: DataFrame, keep_shard: bool = False) -> DataFrame:
 
 
 def malformed_tokens(tokens: DataFrame) -> DataFrame:
-    """Token rows with a missing field, tagged with their shard and reason."""
+    """Token rows with a missing field, tagged with their shard and reason.
+
+    Rows read from files bring the raw line along; for a token table it is
+    put together from the fields that are there.
+    """
+    line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in TOKEN_COLUMNS])
+    if "line" in tokens.columns:
+        line = F.coalesce("line", line)
     return (
         tokens.where(~_is_valid(tokens))
         .select(F.lit("wlp_tokens").alias("input"), "shard", F.lit(None).cast("bigint").alias("line_no"),
-                F.lit("missing_field").alias("reason"),
-                F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in TOKEN_COLUMNS])
-                .alias("line"))
+                F.lit("missing_field").alias("reason"), line.alias("line"))
     )
 
 
@@ -45,7 +50,8 @@ def read_token_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Short lines leave the missing fields NULL, so they fail validation;
     fields after the fifth are ignored; a line whose id or position is not
-    a number keeps no word, lemma or tag, so it fails validation too.
+    a number keeps no word, lemma or tag, so it fails validation too.  Lines
+    that fail are kept as they are in ``line``, which is NULL for the others.
     """
     fields = tab_fields("value")
     text_id = F.get(fields, 0).try_cast("bigint")
@@ -57,7 +63,8 @@ def read_token_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.when(readable, F.get(fields, 2)).alias("word"),
         F.when(readable, F.get(fields, 3)).alias("lemma"),
         F.when(readable, F.get(fields, 4)).alias("pos"),
-        F.regexp_extract(F.col("_metadata.file_path"), SHARD_FROM_PATH, 1).alias("shard"),
+        shard_name().alias("shard"),
+        F.when(~readable | (F.size(fields) < len(TOKEN_COLUMNS)), F.col("value")).alias("line"),
     )
 
 
@@ -68,7 +75,7 @@ def scan_corpus_shards(tokens: DataFrame, year: str | None = None, month: str |
     ``year`` and ``month`` are two-digit strings; None matches any.  The
     match uses the file name only, so an article filed late is found under
     its collection month.  On a folder of files the same selection is a
-    path glob (``wlp/YY-MM-cc/*``), which prunes files before reading.
+    path glob (``shard_glob``), which prunes files before reading.
     """
     condition = F.col("shard").isNotNull()
     if year is not None:
@@ -82,5 +89,9 @@ def scan_corpus_shards(tokens: DataFrame, year: str | None = None, month: str |
 
 def shard_glob(root: str, kind: str = "wlp", year: str | None = None, month: str | None = None,
                country: str | None = None) -> str:
-    """The file glob selecting one kind of corpus file by year, month and country."""
-    return f"{root.rstrip('/')}/{kind}/{year or '??'}-{month or '??'}-{country or '*'}/*"
+    """The glob for one kind of corpus file by year, month and country.
+
+    It finds a single file per month and country (``wlp/10-01-us.txt``) and a
+    folder of part files (``wlp/10-01-us/part-00000.txt``).
+    """
+    return f"{root.rstrip('/')}/{kind}/{year or '??'}-{month or '??'}-{country or '*'}" + "{.txt,/*}"
