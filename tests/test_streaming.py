@@ -2,18 +2,24 @@
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from topiclens.operators import cleaning
+from topiclens.operators import cleaning, topics
+from topiclens.plans import jobs
+from topiclens.plans.corpus import Corpus
 from topiclens.sources import metadata as metadata_source
 from topiclens.sources import stoplist, tokens
 from topiclens.sources.tables import read_table
 from topiclens.streaming import metadata as metadata_stream
+from topiclens.streaming import mixtures as mixture_stream
 from topiclens.streaming import tokens as token_stream
 from topiclens.streaming.common import run, write_batch
+from topiclens.streaming.keyed import article_bucket, merge_batch, read_keyed
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +73,42 @@ def test_metadata_upserts_equal_the_keyed_table(spark, root):
             run(query)
     got = metadata_stream.read_article_metadata(spark, f"{base}/meta")
     assert rows_of(got.collect()) == rows_of(metadata_source.article_metadata(lines).collect())
+
+
+def test_an_article_split_over_batches_gets_the_mixture_of_all_its_terms(spark, data_root):
+    base = scratch()
+    corpus = Corpus(spark, str(data_root / "sf0.001"))
+    paths = jobs.StagePaths(f"{base}/chain")
+    bags = jobs.clean_corpus_to_bags(corpus.token_lines, corpus.stop_list, paths)
+    jobs.build_topic_features(bags, paths, min_df=2)
+    jobs.train_topic_models(spark, paths, ks=(4,), max_iter=20).collect()
+    model, vocabulary = PipelineModel.load(paths.model(4)), spark.read.parquet(paths.vocabulary)
+    for half in (0, 1):
+        corpus.token_lines.where(F.col("seq") % 2 == half).write.mode("append").parquet(f"{base}/landing")
+        for query in mixture_stream.start_article_topics(spark, f"{base}/landing", corpus.stop_list, vocabulary, model,
+                                                         f"{base}/mixtures", f"{base}/quarantine", f"{base}/ck"):
+            run(query)
+    got = {r.text_id: r for r in mixture_stream.read_article_topics(spark, f"{base}/mixtures").collect()}
+    terms = {r.text_id: r.n for r in corpus.filtered_tokens.join(vocabulary, F.col("lemma") == F.col("term"), "left")
+             .groupBy("text_id").agg(F.count("term").alias("n")).collect()}
+    assert {i: r.terms for i, r in got.items()} == terms
+    batch = {r.text_id: r.topics for r in topics.infer_topics(model, bags).collect()}
+    assert batch and max(abs(a - b) for i, t in batch.items() for a, b in zip(t, got[i].topics)) < 1e-6
+    assert all(sum(r.topics) == pytest.approx(1 if r.terms else 0, abs=1e-6) for r in got.values())
+    malformed = corpus.token_lines.count() - corpus.valid_tokens.count()
+    assert spark.read.parquet(f"{base}/quarantine").count() == malformed
+
+
+def test_keyed_table_holds_one_row_per_key_after_each_batch(spark):
+    table, schema = f"{scratch()}/t", "text_id bigint, v string"
+
+    def merge(batch_id, *rows):
+        merge_batch(spark.createDataFrame(rows, schema), table, batch_id, ["text_id"], article_bucket(), schema)
+        return sorted(map(tuple, read_keyed(spark, table, schema).collect()))
+
+    assert read_keyed(spark, table, schema).count() == 0
+    assert merge(0, (1, "a"), (2, "b"), (10**11, "c")) == [(1, "a"), (2, "b"), (10**11, "c")]
+    assert merge(1, (2, "B"), (3, None)) == [(1, "a"), (2, "B"), (3, None), (10**11, "c")]
+    assert merge(1, (2, "again"),) == [(1, "a"), (2, "B"), (3, None), (10**11, "c")]  # a finished batch changes nothing
+    rewritten = [p.name for p in Path(table, "data", "1").iterdir() if p.name.startswith("bucket=")]
+    assert len(rewritten) == 1  # the block of ids 0 to 4095 alone

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.shards import in_country_shard
 from topiclens.operators import cleaning, features, profiles, topics
-from topiclens.plans.models import save_model
+from topiclens.plans.models import file_system, save_model
 from topiclens.sources import articles as article_source
 from topiclens.sources import metadata as metadata_source
 from topiclens.sources import quarantine, tokens
@@ -169,7 +169,7 @@ def upsert_article_metadata(lines: DataFrame, table: str, header_rows: int = 3)
         "shard", "line_no", *metadata_source.METADATA_COLUMNS)
     version = f"v{_last_number(spark, table) + 1:05d}"
     stored = rewrite_stage(merged, f"{table}/{version}")
-    fs, path = _file_system(spark, f"{table}/{version}.done")
+    fs, path = file_system(spark, f"{table}/{version}.done")
     fs.create(path, True).close()
     return stored
 
@@ -197,15 +197,10 @@ def _number(name: str) -> int | None:
 
 
 def _names(spark: SparkSession, table: str) -> list[str]:
-    fs, path = _file_system(spark, table)
+    fs, path = file_system(spark, table)
     return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
 
 
-def _file_system(spark: SparkSession, name: str) -> tuple:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
 def corpus_topic_analysis(token_lines: DataFrame, stop_list: DataFrame, metadata: DataFrame,
                           paths: StagePaths, k: int = 10, seed: int = 0,
                           min_df: int = features.DEFAULT_MIN_DF, max_iter: int = 1000) -> DataFrame:

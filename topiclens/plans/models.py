@@ -92,13 +92,14 @@ def load(spark: SparkSession, path: str) -> TrainedModel:
     return TrainedModel(PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/vocabulary"), path)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that a path belongs to, and the path as it takes it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _file_system(spark, path)
+    fs, hadoop_path = file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
@@ -108,7 +109,7 @@ def save_model(pipeline: PipelineModel, path: str) -> None:
     The mark lies inside the folder, so saving anew removes it first.
     """
     pipeline.write().overwrite().save(path)
-    fs, mark = _file_system(SparkSession.active(), f"{path}/{COMPLETE}")
+    fs, mark = file_system(SparkSession.active(), f"{path}/{COMPLETE}")
     fs.create(mark, True).close()
 
 

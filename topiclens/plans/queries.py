@@ -474,14 +474,17 @@ def train_topic_models(spark: SparkSession, root: str) -> DataFrame:
     return jobs.train_topic_models(spark, paths, ks=(10,))
 
 
-def infer_article_topics(spark: SparkSession, root: str) -> DataFrame:
-    """The inference job: the model saved by the training job applied to every bag article.
-
-    Runs the training job first when no model has been saved for this corpus.
-    """
+def trained_chain(spark: SparkSession, root: str) -> jobs.StagePaths:
+    """The stage folder with the model saved by the training job, which runs first if there is none."""
     paths = _chain_paths(spark, root)
     if not models.is_saved(spark, paths.model(10)):
         train_topic_models(spark, root).collect()
+    return paths
+
+
+def infer_article_topics(spark: SparkSession, root: str) -> DataFrame:
+    """The inference job: the model saved by the training job applied to every bag article."""
+    paths = trained_chain(spark, root)
     return jobs.infer_article_topics(spark.read.parquet(paths.bags), paths.model(10), paths)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topiclens.sources.tables import TABLE_SCHEMAS
@@ -29,12 +28,6 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
         f"{table.rstrip('/')}/batch_id=*")
 
 
-def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The row of each key from its latest batch: the current state of an update log."""
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    return batches.groupBy(*keys).agg(latest).select(*keys, *[f"v.{c}" for c in values])
-
-
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query to finish and surface its failure, if any."""
     query.awaitTermination()

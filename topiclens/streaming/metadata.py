@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topiclens.plans.models import path_exists
 from topiclens.sources import metadata as metadata_source
-from topiclens.streaming.common import file_stream, latest_per_key, read_batches, write_batch
+from topiclens.streaming.common import file_stream, write_batch
+from topiclens.streaming.keyed import article_bucket, merge_batch, read_keyed
 
 METADATA_SCHEMA = ("text_id bigint, shard string, line_no bigint, n_words bigint, pub_date date, "
                    "country string, website string, url string, title string")
@@ -33,7 +34,7 @@ def start_article_metadata(spark: SparkSession, landing: str, table: str, quaran
     """Upsert arriving metadata lines; a later line (shard, line_no order) replaces an earlier one.
 
     The latest line per text_id is streaming state (``max_by`` over the line
-    position); each batch writes the ids it changed.  Malformed lines go to
+    position); each batch puts the ids it changed into the keyed table.  Malformed lines go to
     a quarantine table through a second query on the same files.
     """
     headers = F.broadcast(header_set(spark, landing, table, header_rows))
@@ -48,7 +49,8 @@ def start_article_metadata(spark: SparkSession, landing: str, table: str, quaran
         F.max_by(F.struct(*POSITION_AND_VALUES), F.struct("shard", "line_no")).alias("m")) \
         .select("text_id", *[f"m.{c}" for c in POSITION_AND_VALUES])
     upserts = (latest.writeStream.outputMode("update")
-               .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{table}/updates", batch_id))
+               .foreachBatch(lambda batch, batch_id: merge_batch(
+                   batch, table, batch_id, ["text_id"], article_bucket(), METADATA_SCHEMA))
                .option("checkpointLocation", f"{checkpoint}/upserts"))
     malformed = checked.where(F.col("reason").isNotNull()).select(
         F.lit("source_lines").alias("input"), "shard", "line_no", "reason", "line")
@@ -61,7 +63,5 @@ def start_article_metadata(spark: SparkSession, landing: str, table: str, quaran
 
 
 def read_article_metadata(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed metadata table: each id's row from the latest batch that changed it."""
-    current = latest_per_key(read_batches(spark, f"{table}/updates", METADATA_SCHEMA), ["text_id"],
-                             POSITION_AND_VALUES)
-    return current.select(*metadata_source.METADATA_COLUMNS)
+    """The keyed metadata table, one row per article id."""
+    return read_keyed(spark, table, METADATA_SCHEMA).select(*metadata_source.METADATA_COLUMNS)

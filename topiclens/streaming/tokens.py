@@ -10,9 +10,12 @@ from topiclens.functions.shards import shard_month_start
 from topiclens.operators import cleaning
 from topiclens.operators.profiles import months_between_starts
 from topiclens.sources import tokens as token_source
-from topiclens.streaming.common import file_stream, latest_per_key, read_batches, run, write_batch
+from topiclens.streaming.common import file_stream, read_batches, run, write_batch
+from topiclens.streaming.keyed import article_bucket, key_bucket, merge_batch, read_keyed
 
 CLEAN_SCHEMA = "text_id bigint, seq bigint, word string, lemma string, pos string"
+FREQUENCY_SCHEMA = "lemma string, count bigint"
+MONTHLY_SCHEMA = "country string, year int, month int, text_id bigint, collected timestamp, tokens bigint"
 QUARANTINE_SCHEMA = "input string, shard string, line_no bigint, reason string, line string"
 
 
@@ -51,21 +54,21 @@ def clean_tokens(spark: SparkSession, landing: str, stop_list: DataFrame, clean_
 
 def start_lemma_frequencies(spark: SparkSession, landing: str, stop_list: DataFrame, counts_table: str,
                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running lemma counts kept as streaming state; each batch writes the lemmas it changed."""
+    """Running lemma counts kept as streaming state; each batch updates the lemmas it changed."""
     stream = file_stream(spark, landing, "wlp_tokens")
     filtered = cleaning.filter_tokens(token_source.valid_tokens(stream), stop_list)
     counts = filtered.groupBy("lemma").agg(F.count("*").alias("count"))
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: write_batch(batch, counts_table, batch_id))
+              .foreachBatch(lambda batch, batch_id: merge_batch(
+                  batch, counts_table, batch_id, ["lemma"], key_bucket("lemma"), FREQUENCY_SCHEMA))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_lemma_frequencies(spark: SparkSession, counts_table: str) -> DataFrame:
-    """Current count of every lemma: its row from the latest batch that changed it."""
-    return latest_per_key(read_batches(spark, counts_table, "lemma string, count bigint"),
-                          ["lemma"], ["count"])
+    """Current count of every lemma."""
+    return read_keyed(spark, counts_table, FREQUENCY_SCHEMA)
 
 
 def start_monthly_token_counts(spark: SparkSession, landing: str, metadata: DataFrame, counts_table: str,
@@ -93,16 +96,14 @@ def start_monthly_token_counts(spark: SparkSession, landing: str, metadata: Data
                .select("country", F.year("pub_date").alias("year"), F.month("pub_date").alias("month"),
                        "text_id", "collected", "tokens"))
     writer = (counted.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: write_batch(batch, counts_table, batch_id))
+              .foreachBatch(lambda batch, batch_id: merge_batch(
+                  batch, counts_table, batch_id, ["text_id", "collected"], article_bucket(), MONTHLY_SCHEMA))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_monthly_token_counts(spark: SparkSession, counts_table: str) -> DataFrame:
-    """(country, year, month, tokens, articles) from the per-article update log."""
-    schema = "country string, year int, month int, text_id bigint, collected timestamp, tokens bigint"
-    current = latest_per_key(read_batches(spark, counts_table, schema),
-                             ["text_id", "collected"], ["country", "year", "month", "tokens"])
-    return current.groupBy("country", "year", "month").agg(
+    """(country, year, month, tokens, articles) from the counts per article and collection month."""
+    return read_keyed(spark, counts_table, MONTHLY_SCHEMA).groupBy("country", "year", "month").agg(
         F.sum("tokens").alias("tokens"), F.count_distinct("text_id").alias("articles"))
