@@ -65,6 +65,25 @@ def topics_by_month(attached: DataFrame, k: int = DEFAULT_K) -> DataFrame:
             .agg(*_topic_means(k)))
 
 
+def mixture_profiles(attached: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """(grain, value, articles, zero_articles, topic0..): country and monthly profiles from one aggregation.
+
+    ``grain`` is ``country`` or ``month`` and ``value`` the country or the
+    month as yyyy-MM.  ``zero_articles`` counts the articles that the model
+    gave no topic at all, as none of their terms tells articles apart; they
+    count in the means, so a row's shares sum to 1 less their part.
+    """
+    rows = attached.select("country", F.date_format("pub_date", "yyyy-MM").alias("month"), "topic")
+    empty = F.forall("topic", lambda share: share == 0)
+    grouped = rows.groupingSets([["country"], ["month"]], "country", "month").agg(
+        F.grouping("month").alias("by_country"), F.count("*").alias("articles"),
+        F.count_if(empty).alias("zero_articles"), *_topic_means(k))
+    by_country = F.col("by_country") == 1
+    return grouped.select(F.when(by_country, "country").otherwise("month").alias("grain"),
+                          F.when(by_country, F.col("country")).otherwise(F.col("month")).alias("value"),
+                          "articles", "zero_articles", *topic_columns(k))
+
+
 def website_topic_profile(attached: DataFrame, metadata: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """(country, website, articles, topic0..): mean topic shares per outlet."""
     with_site = attached.join(metadata.select("text_id", "website"), "text_id")
@@ -74,10 +93,14 @@ def website_topic_profile(attached: DataFrame, metadata: DataFrame, k: int = DEF
 def label_topics(df: DataFrame, labels: list[str], prefix: str = "topic") -> DataFrame:
     """Rename ``topic0``, ``topic1``, ... to human labels given by topic position.
 
-    Labels belong to one fitted model, so they are always the caller's.
+    Labels belong to one fitted model, so they are always the caller's.  They
+    must differ from each other and from the other columns.
     """
     present = [c for c in df.columns if c.startswith(prefix) and c[len(prefix):].isdigit()]
     mapping = {c: labels[int(c[len(prefix):])] for c in present if int(c[len(prefix):]) < len(labels)}
+    renamed = [mapping.get(c, c) for c in df.columns]
+    if len(set(renamed)) < len(renamed):
+        raise ValueError(f"topic labels would repeat a column name: {renamed}")
     return df.withColumnsRenamed(mapping)
 
 

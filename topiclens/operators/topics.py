@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.functions.formatting import four_decimals
@@ -123,20 +123,66 @@ def stand_in_topic_terms(band: DataFrame, n: int = 10, k: int = DEFAULT_K) -> Da
             .select(F.col("topic").cast("int"), F.col("rank").cast("int"), "term", "weight"))
 
 
-def topic_report_lines(terms: DataFrame) -> DataFrame:
-    """(line_no, line): 'Topic t:' then 'w*term + w*term ...' for each topic with terms."""
+def topic_report_lines(terms: DataFrame, labels: list[str] | None = None) -> DataFrame:
+    """(line_no, line): 'Topic t:' then 'w*term + w*term ...' for each topic with terms.
+
+    ``labels`` are names by topic position; a topic that has one is headed by it.
+    """
     per_topic = terms.groupBy("topic").agg(
         F.array_sort(F.collect_list(F.struct(
             "rank", F.concat(four_decimals(F.col("weight")), F.lit("*"), F.col("term")).alias("text"))))
         .alias("entries"))
     numbered = per_topic.withColumn("n", F.row_number().over(Window.orderBy("topic")))
     heading = numbered.select(((F.col("n") - 1) * 2 + 1).cast("int").alias("line_no"),
-                              F.concat(F.lit("Topic "), F.col("topic").cast("string"), F.lit(":")).alias("line"))
+                              F.concat(topic_name(labels), F.lit(":")).alias("line"))
     body = numbered.select(((F.col("n") - 1) * 2 + 2).cast("int").alias("line_no"),
                            F.array_join(F.transform("entries", lambda e: e["text"]), " + ").alias("line"))
     return heading.unionByName(body)
 
 
+def topic_name(labels: list[str] | None) -> Column:
+    """The label of the column ``topic``, or 'Topic t' without one."""
+    named = F.get(F.array(*map(F.lit, labels)), F.col("topic")) if labels else F.lit(None)
+    return F.coalesce(named, F.concat(F.lit("Topic "), F.col("topic").cast("string")))
+
+
 def write_topic_report(lines: DataFrame, path: str) -> None:
     """Write the report as one text file, lines in order."""
     lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
+
+
+def topic_coherence(terms: DataFrame, bags: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., topic, terms, coherence): how often each topic's leading terms share an article.
+
+    ``terms`` lists (keys..., topic, rank, term), a few terms for each topic
+    of each model.  Coherence is the mean over all pairs of a topic's terms of
+    their normalised mutual information: -1 for a pair that no bag holds, 1
+    for one that every bag holds, 0 for terms that meet by chance.  It is NULL
+    for fewer than two terms.
+
+    The term lists are model-sized and reach the bags as one value.  A bag
+    is cut down to the listed terms first, and only counts are shuffled.
+    """
+    listed = terms.groupBy(*keys, "topic").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))), lambda t: t["term"]).alias("terms"))
+    listed = listed.withColumn("id", F.row_number().over(Window.orderBy(*keys, "topic")))
+    lists = listed.select(F.collect_list(F.struct("id", "terms"))).scalar()
+    every_term = listed.select(F.array_distinct(F.flatten(F.collect_list("terms")))).scalar()
+    found = bags.select(F.array_intersect(every_term, "lemmas").alias("found")).where(F.size("found") > 0) \
+        .select(F.explode(lists).alias("list"), "found") \
+        .select("list.id", F.array_sort(F.array_intersect("list.terms", "found")).alias("terms"))
+    # Each term with itself and with those after it, so terms and pairs are counted together.
+    pairs = found.select("id", "terms", F.posexplode("terms").alias("at", "a")) \
+        .select("id", "a", F.explode(F.slice("terms", F.col("at") + 1, F.size("terms"))).alias("b"))
+    counts = pairs.groupBy("id", "a", "b").agg(F.count("*").alias("n"))
+    total = bags.select(F.count("*")).scalar()
+    wanted = listed.select("id", F.explode("terms").alias("a"), "terms") \
+        .select("id", "a", F.explode("terms").alias("b")).where("a < b")
+    alone = counts.where("a = b").select("id", "a", F.col("n").alias("n_a"))
+    information = (wanted.join(counts, ["id", "a", "b"], "left").join(alone, ["id", "a"], "left")
+                   .join(alone.toDF("id", "b", "n_b"), ["id", "b"], "left")
+                   .withColumns({"p": F.col("n") / total, "p_a": F.col("n_a") / total, "p_b": F.col("n_b") / total}))
+    score = F.when(F.col("n").isNull(), -1.0).when(F.col("n") == total, 1.0).otherwise(
+        F.log(F.col("p") / (F.col("p_a") * F.col("p_b"))) / -F.log("p"))
+    mean = information.groupBy("id").agg(F.avg(score).alias("coherence"))
+    return listed.join(mean, "id", "left").select(*keys, "topic", "terms", "coherence")

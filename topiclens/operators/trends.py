@@ -8,7 +8,7 @@ their windows by country.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.functions.shards import month_start
@@ -48,6 +48,15 @@ def topic_trends(smoothed: DataFrame, topics: list[int] | None = None,
         F.expr(f"stack({len(chosen)}, {stacked}) AS (topic, smoothed)"))
 
 
+def labelled_trends(monthly: DataFrame, labels: DataFrame, window: int = 3, k: int = DEFAULT_K) -> DataFrame:
+    """(month_start, topic, label, share, smoothed) for every month and topic; ``labels`` holds (topic, label)."""
+    stacked = ", ".join(f"{i}, topic{i}, ma{i}" for i in range(k))
+    series = smoothed_topics(monthly, window, k).select(
+        month_start("year", "month").alias("month_start"), F.expr(f"stack({k}, {stacked}) AS (topic, share, smoothed)"))
+    return series.join(F.broadcast(labels), "topic", "left") \
+        .select("month_start", F.col("topic").cast("int"), "label", "share", "smoothed")
+
+
 def topic_correlation(series: DataFrame, prefix: str = "topic", k: int = DEFAULT_K,
                       complete_rows_only: bool = False) -> DataFrame:
     """(a, b, r) for every topic pair a < b, all from one aggregation over the months.
@@ -106,3 +115,49 @@ def topic_yearly_change(attached: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     long = yearly.select("year", F.expr(f"stack({k}, {stacked}) AS (topic, share)"))
     previous = F.lag("share").over(Window.partitionBy("topic").orderBy("year"))
     return long.select(F.col("topic").cast("int"), "year", "share", (F.col("share") - previous).alias("change"))
+
+
+def topic_event_shifts(attached: DataFrame, months: int = 3, k: int = DEFAULT_K) -> DataFrame:
+    """Each topic's coverage in the months before and from each month on.
+
+    Returns month_start, topic, articles_before, articles_after, share_before,
+    share_after and score, the difference of the mean shares over its standard
+    error: above 0 for more coverage from that month on, NULL if the shares
+    don't vary at all.  Both sides must lie inside the corpus's period and
+    hold two articles at least.
+
+    The articles are reduced to a count, a mean and a sum of squared
+    deviations for each month and topic.  Those can be merged exactly, so the
+    windows run over the calendar's months alone.
+    """
+    start = F.trunc("pub_date", "month")
+    moments = [F.struct(F.avg(F.col("topic")[i]).alias("mean"),
+                        (F.var_pop(F.col("topic")[i]) * F.count("*")).alias("spread")).alias(f"m{i}") for i in range(k)]
+    monthly = attached.groupBy(start.alias("month_start")).agg(F.count("*").alias("n"), *moments)
+    period = monthly.agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
+    calendar = period.select("first", "last", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month_start"))
+    stacked = ", ".join(f"{i}, m{i}" for i in range(k))
+    series = calendar.join(monthly, "month_start", "left").select(
+        "month_start", "first", "last", "n", F.expr(f"stack({k}, {stacked}) AS (topic, m)")) \
+        .select("*", F.when(F.col("n").isNotNull(), F.struct("n", "m.mean", "m.spread")).alias("part"))
+    by_topic = Window.partitionBy("topic").orderBy("month_start")
+    before = F.collect_list("part").over(by_topic.rowsBetween(-months, -1))  # leaves months without articles out
+    after = F.collect_list("part").over(by_topic.rowsBetween(0, months - 1))
+    inside = (F.add_months("month_start", -months) >= F.col("first")) & \
+             (F.add_months("month_start", months - 1) <= F.col("last"))
+    sides = series.select("month_start", "topic", inside.alias("inside"), before.alias("b"), after.alias("a")).where("inside")
+
+    def total(parts: str, value) -> Column:
+        return F.aggregate(parts, F.lit(0.0), lambda sum_, p: sum_ + value(p))
+
+    for side in "ba":
+        sides = sides.withColumn(f"n_{side}", total(side, lambda p: p["n"])).where(F.col(f"n_{side}") >= 2) \
+            .withColumn(f"mean_{side}", total(side, lambda p: p["n"] * p["mean"]) / F.col(f"n_{side}")) \
+            .withColumn(f"var_{side}", total(side, lambda p: p["spread"] + p["n"] * (p["mean"] - F.col(f"mean_{side}")) ** 2)
+                        / (F.col(f"n_{side}") - 1))
+    error = F.sqrt(F.col("var_b") / F.col("n_b") + F.col("var_a") / F.col("n_a"))
+    return sides.select(
+        "month_start", F.col("topic").cast("int"), F.col("n_b").cast("bigint").alias("articles_before"),
+        F.col("n_a").cast("bigint").alias("articles_after"), F.col("mean_b").alias("share_before"),
+        F.col("mean_a").alias("share_after"),
+        F.when(error >= 1e-9, (F.col("mean_a") - F.col("mean_b")) / error).alias("score"))

@@ -68,17 +68,21 @@ def clean_corpus_to_bags(token_lines: DataFrame, stop_list: DataFrame, paths: St
 
 
 def build_topic_features(bags: DataFrame, paths: StagePaths, min_df: int = features.DEFAULT_MIN_DF,
-                         max_size: int = features.MAX_VOCABULARY) -> DataFrame:
+                         max_size: int = features.MAX_VOCABULARY, weighting: str = "tfidf") -> DataFrame:
     """Bags -> vocabulary, fitted feature pipeline, one vector per article, and the long form.
 
-    Fails when no term reaches ``min_df``.
+    ``weighting`` is ``tfidf`` (scaled to unit length) or ``count``.  Fails
+    when no term reaches ``min_df``.
     """
     vocabulary = features.require_terms(
         rewrite_stage(features.fit_vocabulary(bags, min_df, max_size), paths.vocabulary))
-    pipeline = features.feature_pipeline(bags, features.vocabulary_terms(vocabulary))
+    pipeline = features.feature_pipeline(bags, features.vocabulary_terms(vocabulary), weighting)
     pipeline.write().overwrite().save(paths.feature_pipeline)
     rewrite_stage(features.vector_features(pipeline, bags), paths.features)
     tf = features.term_frequencies(bags, vocabulary)
+    if weighting == "count":
+        return rewrite_stage(tf.select("text_id", "term_id", "term", F.col("tf").cast("double").alias("weight")),
+                             paths.features_long)
     weights = features.tfidf_weights(tf, features.inverse_document_frequency(vocabulary, bags))
     return rewrite_stage(features.normalized_features(weights), paths.features_long)
 

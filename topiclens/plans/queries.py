@@ -7,17 +7,21 @@ whole tables it needs; only a top-k report keeps a limit.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.operators import cleaning, clustering, features, profiles, scores, topics, trends
-from topiclens.plans import jobs, models
+from topiclens.operators import cleaning, clustering, features, keywords, profiles, scores, topics, trends
+from topiclens.plans import fitted, jobs, models
 from topiclens.plans.corpus import Corpus
 from topiclens.plans.models import CORPUS_MIN_DF, TopicSettings
 from topiclens.session import new_scratch_dir, scratch_root
 from topiclens.sources.lines import read_lines as read_text_lines
 from topiclens.sources import metadata as metadata_source
 from topiclens.sources import quarantine, tokens
+from topiclens.sources.stages import rewrite_stage
 
 
 def _set_aside(malformed: DataFrame) -> None:
@@ -223,15 +227,43 @@ def fit_topics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_topics_on_counts(spark: SparkSession, root: str) -> DataFrame:
-    """As fit_topics, trained on raw term counts (300 iterations)."""
+    """As fit_topics, trained on raw term counts."""
     trained = _model(spark, root, TopicSettings(weighting="count"))
     return topics.topic_term_weights(trained.lda, trained.vocabulary)
 
 
 def sweep_topics(spark: SparkSession, root: str) -> DataFrame:
     """Leading terms of one model per topic count 5, 10 and 15, on features built once."""
-    paths = _trained_run(spark, root, "sweep")
-    return jobs.train_topic_models(spark, paths, ks=(5, 10, 15))
+    return jobs.train_topic_models(spark, _sweep_paths(spark, root), ks=SWEPT_TOPICS)
+
+
+def _sweep_paths(spark: SparkSession, root: str) -> jobs.StagePaths:
+    """The stage folder of one corpus's sweep, with its features built."""
+    paths = jobs.StagePaths(f"{scratch_root(spark)}/sweep-{models.model_key(spark, root, TopicSettings())}")
+    if not models.path_exists(spark, f"{paths.features_long}/_SUCCESS"):  # the last table that the job writes
+        corpus = Corpus(spark, root)
+        bags = jobs.clean_corpus_to_bags(corpus.token_lines, corpus.stop_list, paths)
+        jobs.build_topic_features(bags, paths, CORPUS_MIN_DF)
+    return paths
+
+
+def topic_coherence(spark: SparkSession, root: str) -> DataFrame:
+    """How well each topic's ten leading terms belong together, for the swept models and the one on term counts.
+
+    Models that the sweep has saved are loaded, missing ones are fitted.
+    """
+    paths = _sweep_paths(spark, root)
+    missing = [k for k in SWEPT_TOPICS if not models.is_saved(spark, paths.model(k))]
+    if missing:
+        jobs.train_topic_models(spark, paths, ks=missing).collect()
+    vocabulary, bags = spark.read.parquet(paths.vocabulary), spark.read.parquet(paths.bags)
+    on_counts = models.corpus_model(spark, root, bags, TopicSettings(weighting="count"))
+    fits = [("tfidf", k, PipelineModel.load(paths.model(k)).stages[-1], vocabulary) for k in SWEPT_TOPICS]
+    fits.append(("count", on_counts.lda.getK(), on_counts.lda, on_counts.vocabulary))
+    terms = [topics.leading_terms(lda, words, 10).select(F.lit(w).alias("weighting"), F.lit(k).alias("k"), "topic", "rank", "term")
+             for w, k, lda, words in fits]
+    listed = rewrite_stage(reduce(DataFrame.unionByName, terms), new_scratch_dir(spark, "leading-terms"))
+    return topics.topic_coherence(listed, bags, ["weighting", "k"])
 
 
 def describe_topics(spark: SparkSession, root: str) -> DataFrame:
@@ -257,6 +289,9 @@ def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
     return first.join(second, "text_id").select("text_id", diff.alias("max_abs_diff"))
 
 
+#: Topic counts that are tried against each other.
+SWEPT_TOPICS = (5, 10, 15)
+
 # Prior grid reviewed by hand: document prior shape, topic-word prior, iterations.
 PRIOR_GRID = (
     ("decreasing", 0.1, 100),
@@ -384,6 +419,46 @@ def country_monthly_series(spark: SparkSession, root: str) -> DataFrame:
     return trends.country_monthly_series(Corpus(spark, root).attached, 8, 3)
 
 
+def topic_event_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Each stand-in topic's coverage in the three months before and from each month on."""
+    return trends.topic_event_shifts(Corpus(spark, root).attached)
+
+
+def country_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 lemmas that set each country's newspapers apart from all others."""
+    corpus = Corpus(spark, root)
+    counts = keywords.country_lemma_counts(corpus.filtered_tokens, corpus.metadata)
+    return keywords.country_keywords(rewrite_stage(counts, new_scratch_dir(spark, "country-lemmas")), 20)
+
+
+# ---------------------------------------------------------------- analysis of a fitted model
+def topic_mixture_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The fitted model's mean mixtures per country and per month of publication."""
+    return _fitted_profiles(spark, root)[0]
+
+
+def _fitted_profiles(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, jobs.StagePaths]:
+    """Profiles and leading terms of the model that the training job saved, and a run's folder that holds them."""
+    trained = trained_chain(spark, root)
+    model = PipelineModel.load(trained.model(10))
+    paths = _run_paths(spark, "fitted")
+    mixtures = jobs.infer_article_topics(spark.read.parquet(trained.bags), trained.model(10), paths)
+    found = fitted.mixture_profiles(mixtures, Corpus(spark, root).metadata, paths)
+    return found, topics.leading_terms(model.stages[-1], spark.read.parquet(trained.vocabulary), 10), paths
+
+
+def fitted_country_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """The fitted model's country profiles with clusters and map positions; its topic report is saved beside them."""
+    _, terms, paths = _fitted_profiles(spark, root)
+    return fitted.country_analysis(spark.read.parquet(paths.country_profile), terms, paths)
+
+
+def fitted_topic_trends(spark: SparkSession, root: str) -> DataFrame:
+    """The fitted model's topics through the months, smoothed; their correlations are stored beside them."""
+    _, terms, paths = _fitted_profiles(spark, root)
+    return fitted.topic_trends(spark.read.parquet(paths.monthly_series), terms, paths)
+
+
 # ---------------------------------------------------------------- clusters and scores
 TOPICS = [f"topic{i}" for i in range(10)]
 
@@ -421,6 +496,13 @@ def website_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clustering.kmeans_clusters(sites, ["country", "website"], TOPICS, 5)
 
 
+def website_clusters_small(spark: SparkSession, root: str) -> DataFrame:
+    """All websites, clustered by the profiles of those with a thousandth of all articles or more."""
+    corpus = Corpus(spark, root)
+    sites = rewrite_stage(profiles.website_topic_profile(corpus.attached, corpus.metadata), new_scratch_dir(spark, "websites"))
+    return clustering.clusters_of_large(sites, ["country", "website"], TOPICS, 5)
+
+
 def country_profile_with_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each country's press score next to its mean share of topic 8."""
     corpus = Corpus(spark, root)
@@ -452,14 +534,6 @@ def build_topic_features(spark: SparkSession, root: str) -> DataFrame:
     return jobs.build_topic_features(bags, paths, CORPUS_MIN_DF)
 
 
-def _trained_run(spark: SparkSession, root: str, name: str) -> jobs.StagePaths:
-    corpus = Corpus(spark, root)
-    paths = _run_paths(spark, name)
-    bags = jobs.clean_corpus_to_bags(corpus.token_lines, corpus.stop_list, paths)
-    jobs.build_topic_features(bags, paths, CORPUS_MIN_DF)
-    return paths
-
-
 def _chain_paths(spark: SparkSession, root: str) -> jobs.StagePaths:
     """The stage folder shared by the train and inference jobs of one corpus in this session."""
     return jobs.StagePaths(f"{scratch_root(spark)}/chain-{models.model_key(spark, root, TopicSettings())}")
