@@ -84,10 +84,9 @@ def mixture_profiles(attached: DataFrame, k: int = DEFAULT_K) -> DataFrame:
                           "articles", "zero_articles", *topic_columns(k))
 
 
-def website_topic_profile(attached: DataFrame, metadata: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def website_topic_profile(attached: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """(country, website, articles, topic0..): mean topic shares per outlet."""
-    with_site = attached.join(metadata.select("text_id", "website"), "text_id")
-    return with_site.groupBy("country", "website").agg(F.count("*").alias("articles"), *_topic_means(k))
+    return attached.groupBy("country", "website").agg(F.count("*").alias("articles"), *_topic_means(k))
 
 
 def label_topics(df: DataFrame, labels: list[str], prefix: str = "topic") -> DataFrame:
@@ -232,9 +231,11 @@ def late_article_report(token_lines: DataFrame, metadata: DataFrame) -> DataFram
     """Articles whose tokens were filed in a later month than publication, with the delay.
 
     The filing month is the latest collection month among an article's
-    token rows, an aggregate that combines map-side before the shuffle.
+    files.  Token rows are first reduced to one per article and file, inside
+    the tasks, so few file names are parsed.
     """
-    filed = token_lines.groupBy("text_id").agg(F.max(shard_month_start("shard")).alias("filed"))
+    files = token_lines.select("text_id", "shard").distinct()
+    filed = files.groupBy("text_id").agg(F.max(shard_month_start("shard")).alias("filed"))
     joined = filed.join(metadata.select("text_id", "country", "pub_date"), "text_id")
     late = months_between_starts(F.col("filed"), F.col("pub_date"))
     return (joined.where(late >= 1)

@@ -124,7 +124,7 @@ def infer_article_topics(bags: DataFrame, model_path: str, paths: StagePaths) ->
 def country_and_month_profiles(mixtures: DataFrame, metadata: DataFrame, paths: StagePaths,
                                k: int = profiles.DEFAULT_K) -> DataFrame:
     """Mixtures + metadata -> stored country profile and monthly series; returns the country profile."""
-    attached = profiles.attach_metadata(mixtures, metadata).persist()
+    attached = profiles.attach_metadata(mixtures, metadata, columns=("pub_date", "country")).persist()
     try:
         rewrite_stage(profiles.topics_by_month(attached, k), paths.monthly_series)
         return rewrite_stage(profiles.topics_by_country(attached, k), paths.country_profile)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from topiclens.operators import features as fe
 from topiclens.operators import topics as tp
 from topiclens.session import scratch_root
+from topiclens.sources.stages import rewrite_stage
 
 # min_df = 200 is sized for corpora of millions of articles; on a corpus of
 # a few thousand articles no frequency-band term reaches it and the
@@ -67,6 +68,8 @@ class TrainedModel:
 def train(bags: DataFrame, settings: TopicSettings, path: str) -> TrainedModel:
     """Fit vocabulary, weighting and LDA on ``bags`` and save them to ``path``."""
     spark = bags.sparkSession
+    # Vocabulary, weighting and training set each read the bags, which are a long way from the token scan.
+    bags = rewrite_stage(bags, f"{path}/bags")
     vocabulary = fe.require_terms(fe.fit_vocabulary(bags, settings.min_df))
     vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
     vocabulary = spark.read.parquet(f"{path}/vocabulary")

@@ -13,7 +13,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.operators import cleaning, clustering, features, keywords, profiles, scores, topics, trends
+from topiclens.functions.stand_in import stand_in_tone
+from topiclens.operators import (cleaning, clustering, features, inventory, keywords, profiles, scores, tone, topics,
+                                 trends)
 from topiclens.plans import fitted, jobs, models
 from topiclens.plans.corpus import Corpus
 from topiclens.plans.models import CORPUS_MIN_DF, TopicSettings
@@ -281,10 +283,11 @@ def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
     """Largest mixture difference per article between a fitted and a reloaded model."""
     corpus = Corpus(spark, root)
     path = new_scratch_dir(spark, "reload-check")
-    fitted = models.train(corpus.bags, TopicSettings(max_iter=100), path)
+    trained = models.train(corpus.bags, TopicSettings(max_iter=100), path)
     reloaded = models.load(spark, path)
-    first = topics.infer_topics(fitted.pipeline, corpus.bags).withColumnRenamed("topics", "a")
-    second = topics.infer_topics(reloaded.pipeline, corpus.bags).withColumnRenamed("topics", "b")
+    bags = spark.read.parquet(f"{path}/bags")
+    first = topics.infer_topics(trained.pipeline, bags).withColumnRenamed("topics", "a")
+    second = topics.infer_topics(reloaded.pipeline, bags).withColumnRenamed("topics", "b")
     diff = F.array_max(F.zip_with("a", "b", lambda x, y: F.abs(x - y)))
     return first.join(second, "text_id").select("text_id", diff.alias("max_abs_diff"))
 
@@ -302,17 +305,19 @@ PRIOR_GRID = (
 
 
 def sweep_priors(spark: SparkSession, root: str) -> DataFrame:
-    """Leading terms of topic models over a grid of priors and iteration counts."""
-    result = None
+    """Leading terms of topic models over a grid of priors and iteration counts, on features built once."""
+    paths = _sweep_paths(spark, root)
+    vocabulary = spark.read.parquet(paths.vocabulary)
+    sample = spark.read.parquet(paths.features).where(features.sample_condition("text_id"))
+    training = topics.training_set(rewrite_stage(sample, new_scratch_dir(spark, "prior-training")))
+    result = []
     for shape, beta, iterations in PRIOR_GRID:
-        alpha = None if shape == "decreasing" else tuple([1.0 / topics.DEFAULT_K] * topics.DEFAULT_K)
-        settings = TopicSettings(max_iter=iterations, topic_concentration=beta, doc_concentration=alpha)
-        trained = _model(spark, root, settings)
+        alpha = None if shape == "decreasing" else [1.0 / topics.DEFAULT_K] * topics.DEFAULT_K
+        lda = topics.fit_topics(training, max_iter=iterations, topic_concentration=beta, doc_concentration=alpha)
         label = f"alpha={shape} beta={beta} iterations={iterations}"
-        terms = topics.leading_terms(trained.lda, trained.vocabulary, 10) \
-            .select(F.lit(label).alias("config"), "topic", "rank", "term", "weight")
-        result = terms if result is None else result.unionByName(terms)
-    return result
+        result.append(topics.leading_terms(lda, vocabulary, 10)
+                      .select(F.lit(label).alias("config"), "topic", "rank", "term", "weight"))
+    return reduce(DataFrame.unionByName, result)
 
 
 def topic_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -383,8 +388,12 @@ def late_article_report(spark: SparkSession, root: str) -> DataFrame:
 
 def website_topic_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean stand-in topic shares per country and website."""
-    corpus = Corpus(spark, root)
-    return profiles.website_topic_profile(corpus.attached, corpus.metadata)
+    return _website_profile(Corpus(spark, root))
+
+
+def _website_profile(corpus: Corpus) -> DataFrame:
+    return profiles.website_topic_profile(
+        profiles.attach_metadata(corpus.stand_in_mixtures, corpus.metadata, columns=("country", "website")))
 
 
 # ---------------------------------------------------------------- trends
@@ -431,6 +440,36 @@ def country_keywords(spark: SparkSession, root: str) -> DataFrame:
     return keywords.country_keywords(rewrite_stage(counts, new_scratch_dir(spark, "country-lemmas")), 20)
 
 
+def topic_word_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten lemmas that each stand-in topic's articles gained and lost most from year to year."""
+    corpus = Corpus(spark, root)
+    bags = rewrite_stage(corpus.bags, new_scratch_dir(spark, "bags"))
+    attached = profiles.attach_metadata(profiles.stand_in_mixtures(bags), corpus.metadata, columns=("pub_date",))
+    entries = rewrite_stage(keywords.topic_lemma_entries(bags, attached), new_scratch_dir(spark, "topic-lemmas"))
+    return keywords.topic_word_changes(entries, 10)
+
+
+def event_coverage_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """The three lemmas that mark each month's news, with the articles of each country that mention them."""
+    corpus = Corpus(spark, root)
+    mentions = keywords.monthly_mentions(corpus.bags, corpus.metadata)
+    return keywords.event_coverage(rewrite_stage(mentions, new_scratch_dir(spark, "mentions")), 3)
+
+
+def event_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """The month in which each stand-in topic's coverage changed most, and the tone of its articles around it."""
+    corpus = Corpus(spark, root)
+    attached = rewrite_stage(corpus.attached.select("text_id", "pub_date", "topic"), new_scratch_dir(spark, "attached"))
+    shifts = rewrite_stage(trends.topic_event_shifts(attached), new_scratch_dir(spark, "shifts"))
+    return tone.event_tone(attached, tone.article_tone(corpus.filtered_tokens, stand_in_tone("lemma")), shifts)
+
+
+def article_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens, metadata and texts delivered for each article, with what is missing or contradictory."""
+    corpus = Corpus(spark, root)
+    return inventory.article_inventory(corpus.token_lines, corpus.metadata, corpus.articles)
+
+
 # ---------------------------------------------------------------- analysis of a fitted model
 def topic_mixture_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The fitted model's mean mixtures per country and per month of publication."""
@@ -491,7 +530,7 @@ def cluster_members(spark: SparkSession, root: str) -> DataFrame:
 def website_clusters(spark: SparkSession, root: str) -> DataFrame:
     """k-means on the topic profiles of websites with at least 20 articles."""
     corpus = Corpus(spark, root)
-    sites = profiles.website_topic_profile(corpus.attached, corpus.metadata) \
+    sites = _website_profile(corpus) \
         .where(F.col("articles") >= 20)
     return clustering.kmeans_clusters(sites, ["country", "website"], TOPICS, 5)
 
@@ -499,7 +538,7 @@ def website_clusters(spark: SparkSession, root: str) -> DataFrame:
 def website_clusters_small(spark: SparkSession, root: str) -> DataFrame:
     """All websites, clustered by the profiles of those with a thousandth of all articles or more."""
     corpus = Corpus(spark, root)
-    sites = rewrite_stage(profiles.website_topic_profile(corpus.attached, corpus.metadata), new_scratch_dir(spark, "websites"))
+    sites = rewrite_stage(_website_profile(corpus), new_scratch_dir(spark, "websites"))
     return clustering.clusters_of_large(sites, ["country", "website"], TOPICS, 5)
 
 
