@@ -5,12 +5,13 @@ import itertools
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from topiclens.operators import clustering, keywords, profiles, topics, trends
-from topiclens.plans import fitted
+from topiclens.operators import clustering, features, keywords, profiles, topics, trends
+from topiclens.plans import fitted, jobs
+from topiclens.plans.corpus import Corpus
 from topiclens.plans.jobs import StagePaths
 from topiclens.sources.lines import read_lines
 
@@ -155,3 +156,59 @@ def test_small_websites_join_clusters_that_large_ones_form(spark):
     assert [got[f"s0{i}"].cluster for i in range(3)] == [0, 1, 2]
     assert all(got[f"s{i:02}"].cluster == i % 3 for i in range(40)) and got["s99"].cluster == 2
     assert clustering.clusters_of_large(sites.where("false"), ["site"], columns).count() == 0
+
+
+def test_balanced_quota_is_the_largest_that_fits():
+    r = random.Random(1)
+    for _ in range(300):
+        sizes = [r.randint(1, 30) for _ in range(r.randint(1, 8))]
+        half = sum(sizes) // 2
+        fits = [c for c in range(1, 40) if sum(min(c, s) for s in sizes) <= half]
+        want = max(fits, default=1)
+        got = features.balanced_quota(sizes)
+        assert [min(got, s) for s in sizes] == [min(want, s) for s in sizes]
+
+
+def test_balanced_sample_takes_the_quota_from_each_group(spark):
+    rows = [(i, "big" if i % 10 else r) for i, r in enumerate(["small", None, "one"] * 700)]
+    rows = [row for row in rows if row[1] != "one" or row[0] == 20]
+    documents = spark.createDataFrame(rows, "text_id bigint, country string").repartition(5)
+    sizes = Counter(country for _, country in rows)
+    for quota in (1, 60, 500, 10_000):
+        drawn = features.balanced_sample(documents, "country", quota, seed=3).collect()
+        assert len({r.text_id for r in drawn}) == len(drawn)
+        assert Counter(r.country for r in drawn) == {c: min(n, quota) for c, n in sizes.items()}
+        again = features.balanced_sample(documents.repartition(2), "country", quota, seed=3).collect()
+        assert sorted(r.text_id for r in again) == sorted(r.text_id for r in drawn)
+
+
+def test_topics_are_paired_one_to_one_with_the_most_terms_in_common(spark):
+    r = random.Random(6)
+    for _ in range(20):
+        shared = [[r.randint(0, 10) for _ in range(5)] for _ in range(5)]
+        pairing = topics.best_pairing(shared)
+        assert sorted(pairing) == list(range(5))
+        assert sum(row[c] for row, c in zip(shared, pairing)) == max(
+            sum(shared[i][c] for i, c in enumerate(p)) for p in itertools.permutations(range(5)))
+    base = leading_terms(spark)
+    other = base.withColumn("topic", (base.topic + 1) % K)
+    assert {(m.topic, m.match, m.shared) for m in topics.topic_matches(base, other).collect()} == {(0, 1, 2), (1, 2, 2), (2, 0, 2)}
+
+
+def test_balanced_model_and_repeated_fits_on_a_corpus(spark, data_root, tmp_path):
+    corpus, built = Corpus(spark, str(data_root / "sf0.001")), StagePaths(str(tmp_path / "built"))
+    bags = jobs.clean_corpus_to_bags(corpus.token_lines, corpus.stop_list, built)
+    jobs.build_topic_features(bags, built, min_df=2)
+    rows = fitted.balanced_topic_model(built, corpus.metadata, StagePaths(str(tmp_path / "run")), K, max_iter=10).collect()
+    articles = bags.join(corpus.metadata, "text_id").count()
+    assert sum(r.articles for r in rows) == articles and all(r.training_articles >= 1 for r in rows)
+    assert sum(r.training_articles for r in rows) <= max(articles // 2, len(rows))
+    assert all(0.5 < sum(r[f"topic{i}"] for i in range(K)) < 1 + 1e-6 for r in rows)
+    training, vocabulary = topics.training_set(spark.read.parquet(built.features)), spark.read.parquet(built.vocabulary)
+    base = topics.leading_terms(topics.fit_topics(training, K, 10, seed=0), vocabulary, 10)
+    found = fitted.topic_stability(training, vocabulary, base, K, seeds=(0, 7), max_iter=10).collect()
+    for run in (1, 2):
+        matched = [r for r in found if r.run == run]
+        assert sorted(r.topic for r in matched) == sorted(r.match for r in matched) == list(range(K))
+        assert all(r.shared == len(set(r.terms) & set(r.match_terms)) for r in matched)
+    assert all(r.shared == 10 for r in found if r.run == 1)  # the same seed gives the same topics

@@ -105,6 +105,40 @@ def sample_documents(bags: DataFrame, fraction: float = 0.5, seed: int = 0) -> D
     return bags.where(sample_condition("text_id", fraction, seed)).select("text_id")
 
 
+def balanced_quota(sizes: list[int], fraction: float = 0.5) -> int:
+    """The largest number of documents to take from each group so that all together are at most ``fraction`` of them.
+
+    Smaller groups give all they have.  Every group gives one at least.
+    """
+    allowed, left = int(sum(sizes) * fraction), len(sizes)
+    for size in sorted(sizes):  # groups below the quota give everything; the others share what is left
+        if size * left > allowed:
+            break
+        allowed, left = allowed - size, left - 1
+    return max(1, allowed // left) if left else max(sizes, default=1)
+
+
+def balanced_sample(documents: DataFrame, group: str, quota: int, seed: int = 0, key: str = "text_id") -> DataFrame:
+    """``documents`` with exactly min(quota, size) rows of each group, drawn without replacement.
+
+    Documents are drawn in the order of a hash of seed and key, so the same
+    input gives the same sample.  Counting them in 4096 ranges of the hash
+    first shows which ranges are taken whole; only the range in which the
+    quota is reached must be sorted, so a group that holds most documents
+    doesn't end up in one task.
+    """
+    drawn = documents.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 40)))
+    span = F.shiftright("draw", 28)
+    spans = drawn.groupBy(group, span.alias("span")).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy(group).orderBy("span")) - F.col("n")
+    rest = spans.select(F.col(group).alias("of"), "span", "n", (F.lit(quota) - before).alias("rest")).where("rest > 0")
+    taken = drawn.join(rest, F.col(group).eqNullSafe(F.col("of")) & (span == F.col("span")))
+    whole = taken.where("n <= rest").select(*documents.columns)
+    order = Window.partitionBy(group, "span").orderBy("draw", key)
+    part = taken.where("n > rest").withColumn("at", F.row_number().over(order)).where("at <= rest")
+    return whole.unionByName(part.select(*documents.columns))
+
+
 def vocabulary_size_by_min_df(bags: DataFrame, thresholds=DEFAULT_MIN_DF_GRID,
                               max_size: int = MAX_VOCABULARY) -> DataFrame:
     """Terms surviving each candidate min_df (capped at max_size), from one aggregation."""

@@ -186,3 +186,42 @@ def topic_coherence(terms: DataFrame, bags: DataFrame, keys: list[str]) -> DataF
         F.log(F.col("p") / (F.col("p_a") * F.col("p_b"))) / -F.log("p"))
     mean = information.groupBy("id").agg(F.avg(score).alias("coherence"))
     return listed.join(mean, "id", "left").select(*keys, "topic", "terms", "coherence")
+
+
+def best_pairing(shared: list[list[int]]) -> list[int]:
+    """For each row the column paired with it, one to one, with the largest sum of entries.
+
+    Rows are paired in order; for each set of columns used so far only the
+    best way to get there is kept.  That takes 2 to the power of the topics
+    steps, so it suits models of up to some 16 topics.
+    """
+    best = {0: (0, [])}
+    for row in shared:
+        reached: dict[int, tuple[int, list[int]]] = {}
+        for used, (total, columns) in best.items():
+            for column, value in enumerate(row):
+                if not used >> column & 1:
+                    key = used | 1 << column
+                    if key not in reached or reached[key][0] < total + value:
+                        reached[key] = (total + value, [*columns, column])
+        best = reached
+    return max(best.values(), key=lambda found: found[0])[1]
+
+
+def topic_matches(base: DataFrame, other: DataFrame) -> DataFrame:
+    """(topic, terms, match, match_terms, shared): the topics of two fits paired by their leading terms.
+
+    Both tables hold (topic, rank, term), a few terms for each topic.
+    """
+    def lists(terms: DataFrame) -> list[list[str]]:
+        found: dict[int, list[str]] = {}
+        for r in sorted(terms.select("topic", "rank", "term").collect()):  # model-sized
+            found.setdefault(r.topic, []).append(r.term)
+        return [found[topic] for topic in sorted(found)]
+
+    ours, theirs = lists(base), lists(other)
+    shared = [[len(set(a) & set(b)) for b in theirs] for a in ours]
+    rows = [(topic, ours[topic], match, theirs[match], shared[topic][match])
+            for topic, match in enumerate(best_pairing(shared))]
+    return base.sparkSession.createDataFrame(
+        rows, "topic int, terms array<string>, match int, match_terms array<string>, shared int")

@@ -1,5 +1,8 @@
 """Analysis of a fitted model's own mixtures: profiles, clusters, maps and trends.
 
+Here too are fits that check or correct a model: one on articles balanced
+between countries, and repeated ones that show which topics recur.
+
 Each job writes its tables below one run's stage folder and returns what it
 wrote.  Labels are names for topics by position; they belong to one model, so
 they are the caller's, and they change names only, never values.
@@ -7,11 +10,15 @@ they are the caller's, and they change names only, never values.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topiclens.operators import clustering, profiles, topics, trends
+from topiclens.operators import clustering, features, profiles, topics, trends
 from topiclens.plans.jobs import StagePaths
+from topiclens.plans.models import save_model
 from topiclens.sources.stages import rewrite_stage
 
 
@@ -56,3 +63,46 @@ def topic_trends(monthly_series: DataFrame, terms: DataFrame, paths: StagePaths,
     named = F.get(F.array(*map(F.lit, labels)), F.col("topic")) if labels else F.lit(None)
     heaviest = terms.where("rank = 1").select("topic", F.coalesce(named, F.col("term")).alias("label"))
     return rewrite_stage(trends.labelled_trends(monthly_series, heaviest, k=k), paths.topic_trends)
+
+
+def balanced_topic_model(built: StagePaths, metadata: DataFrame, paths: StagePaths, k: int = profiles.DEFAULT_K,
+                         seed: int = 0, max_iter: int = topics.DEFAULT_ITERATIONS) -> DataFrame:
+    """Country profiles of a model that no country shapes by its size.
+
+    Half of all articles at most are used for training, as evenly from all
+    countries as their numbers allow.  ``built`` is the folder of the feature
+    job.  The model is saved with its vocabulary and weighting below
+    ``paths``.  Returns country, articles, training_articles and the mean
+    share of each topic over all the country's articles.
+    """
+    spark = metadata.sparkSession
+    articles = rewrite_stage(spark.read.parquet(built.features).select("text_id")
+                             .join(metadata.select("text_id", "country"), "text_id"), paths.balanced_articles)
+    sizes = [r["count"] for r in articles.groupBy("country").count().collect()]  # one row a country
+    chosen = rewrite_stage(features.balanced_sample(articles, "country", features.balanced_quota(sizes), seed),
+                           paths.balanced_sample)
+    vectors = rewrite_stage(spark.read.parquet(built.features).join(chosen.select("text_id"), "text_id", "left_semi"),
+                            paths.balanced_training)
+    lda = topics.fit_topics(topics.training_set(vectors), k, max_iter, seed)
+    model = PipelineModel(stages=[*PipelineModel.load(built.feature_pipeline).stages, lda])
+    save_model(model, paths.balanced_model)
+    rewrite_stage(spark.read.parquet(built.vocabulary), paths.balanced_vocabulary)
+    attached = topics.infer_topics(model, spark.read.parquet(built.bags)).join(articles, "text_id") \
+        .join(chosen.select("text_id", F.lit(1).alias("trained")), "text_id", "left")
+    means = [F.avg(F.col("topics")[i]).alias(f"topic{i}") for i in range(k)]
+    return rewrite_stage(attached.groupBy("country").agg(
+        F.count("*").alias("articles"), F.count("trained").alias("training_articles"), *means), paths.balanced_profile)
+
+
+def topic_stability(training: DataFrame, vocabulary: DataFrame, base: DataFrame, k: int = profiles.DEFAULT_K,
+                    seeds=(1, 2), max_iter: int = topics.DEFAULT_ITERATIONS) -> DataFrame:
+    """The topics of ``base`` paired with those of new fits, one for each seed, on the same training set.
+
+    ``base`` lists (topic, rank, term) of the model in question.  Topics that
+    share few leading terms with their partners are chance results.
+    """
+    runs = []
+    for run, seed in enumerate(seeds, 1):
+        other = topics.leading_terms(topics.fit_topics(training, k, max_iter, seed), vocabulary, 10)
+        runs.append(topics.topic_matches(base, other).select(F.lit(run).alias("run"), "*"))
+    return reduce(DataFrame.unionByName, runs)

@@ -304,12 +304,17 @@ PRIOR_GRID = (
 )
 
 
+def _training_set(spark: SparkSession, paths: jobs.StagePaths) -> DataFrame:
+    """The half of all articles that models are fitted on."""
+    sample = spark.read.parquet(paths.features).where(features.sample_condition("text_id"))
+    return topics.training_set(rewrite_stage(sample, new_scratch_dir(spark, "training")))
+
+
 def sweep_priors(spark: SparkSession, root: str) -> DataFrame:
     """Leading terms of topic models over a grid of priors and iteration counts, on features built once."""
     paths = _sweep_paths(spark, root)
     vocabulary = spark.read.parquet(paths.vocabulary)
-    sample = spark.read.parquet(paths.features).where(features.sample_condition("text_id"))
-    training = topics.training_set(rewrite_stage(sample, new_scratch_dir(spark, "prior-training")))
+    training = _training_set(spark, paths)
     result = []
     for shape, beta, iterations in PRIOR_GRID:
         alpha = None if shape == "decreasing" else [1.0 / topics.DEFAULT_K] * topics.DEFAULT_K
@@ -498,6 +503,21 @@ def fitted_topic_trends(spark: SparkSession, root: str) -> DataFrame:
     return fitted.topic_trends(spark.read.parquet(paths.monthly_series), terms, paths)
 
 
+def balanced_topic_model(spark: SparkSession, root: str) -> DataFrame:
+    """Country profiles of a model trained on articles balanced between countries."""
+    return fitted.balanced_topic_model(_sweep_paths(spark, root), Corpus(spark, root).metadata, _run_paths(spark, "balanced"))
+
+
+def topic_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Each topic of the ten-topic model paired with the closest one of two fits with other seeds."""
+    paths = _sweep_paths(spark, root)
+    if not models.is_saved(spark, paths.model(10)):
+        jobs.train_topic_models(spark, paths, ks=(10,)).collect()
+    vocabulary = spark.read.parquet(paths.vocabulary)
+    base = topics.leading_terms(PipelineModel.load(paths.model(10)).stages[-1], vocabulary, 10)
+    return fitted.topic_stability(_training_set(spark, paths), vocabulary, base)
+
+
 # ---------------------------------------------------------------- clusters and scores
 TOPICS = [f"topic{i}" for i in range(10)]
 
