@@ -275,6 +275,37 @@ def test_page_text_without_article_tags(spark, box, beside):
     assert {r.text for r in pages.extract_text(df).collect()} == {want}
 
 
+SENTENCE = "Long enough to be read by anyone who comes by."
+MENU = "<nav><ul><li><a href=1>Menu</a></li><li><a href=2>More</a></li></ul></nav>"
+FOOT = "<div class=ad>Buy this now</div><footer>Foot <a href=3>note</a></footer>"
+# Made-up article bodies in the forms that templates use, each with the text that it holds.
+ARTICLES = [
+    (f"<h1>Plain</h1><p>{SENTENCE}</p><p>{SENTENCE}</p>", f"Plain {SENTENCE} {SENTENCE}"),
+    (f"<p>{SENTENCE}</p><ul><li>First<li>Second <b>item</b></ul><ol><li>{SENTENCE}</li></ol>",
+     f"{SENTENCE} First Second item {SENTENCE}"),
+    (f"<table><tr><th>Year<th>Ships<tr><td>1999<td>12</table><p>{SENTENCE}</p>", f"Year Ships 1999 12 {SENTENCE}"),
+    (f"<p>{SENTENCE}</p><p><a href=4>A paragraph that is a link</a></p><ul><li><a href=5>Linked</a></li></ul>",
+     f"{SENTENCE} A paragraph that is a link Linked"),
+    (f"<section><h2>Part</h2><div><p class=side-effects>{SENTENCE}</p></div></section><dl><dt>Term<dd>Meaning</dl>",
+     f"Part {SENTENCE} Term Meaning"),
+    (f"<figure><img src=x><figcaption>A ship</figcaption></figure><blockquote>{SENTENCE}</blockquote><pre>x = 1</pre>",
+     f"A ship {SENTENCE} x = 1"),
+    (f"<div><p>{SENTENCE}</p><aside><p>{SENTENCE}</p></aside></div><div class=share><a href=6>Share</a></div><p>End</p>"
+     f"<section id=comments><p>{SENTENCE}</p><ul><li>{SENTENCE}</li></ul></section>", f"{SENTENCE} End"),
+]
+
+
+@pytest.mark.parametrize("opening, closing", [("<article>", "</article>"), ("<div class=post-content>", "</div>")])
+def test_articles_keep_lists_tables_and_links(spark, opening, closing):
+    """Most pages are plain, as in a table of one template; the other forms must survive all the same."""
+    forms = [0] * 60 + [*range(len(ARTICLES))]
+    rows = [(i, "u", f"<html><body>{MENU}{opening}{ARTICLES[form][0]}{closing}{FOOT}</body></html>")
+            for i, form in enumerate(forms)]
+    got = {r.page_id: r.text for r in pages.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i: got[i] for i in got} == {i: ARTICLES[form][1] for i, form in enumerate(forms)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], COLUMNS)
     assert quality.judge(none).count() == shingles.near_copies(none).count() == 0

@@ -34,7 +34,7 @@ TEXTUAL = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcap
 
 # Words in the tag, class, id or role of containers that are not the article, and of those that are.
 ASIDE_WORDS = re.compile(
-    r"(?:^|[\W_])(nav\w*|menu\w*|header|masthead|footer|aside|sidebar|side|ads?|advert\w*|sponsor\w*|promo\w*|banner"
+    r"(?:^|[\W_])(nav\w*|menu\w*|header|masthead|footer|aside|sidebar|side(?!-)|ads?|advert\w*|sponsor\w*|promo\w*|banner"
     r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|form|search|comments?|respond|replies"
     r"|disqus|share|social|related|recommended|breadcrumbs?|pagination|pager|widget|toolbar|contentinfo"
     r"|complementary)(?=$|[\W_])")
@@ -146,12 +146,21 @@ class ContentModel:
         return self.scores[look]
 
     def marginals(self, parents: list[int], looks: list[tuple]) -> list[float]:
-        """Each element's probability of being content, by one pass up the tree and one down."""
+        """Each element's probability of being content, by one pass up the tree and one down.
+
+        Asides inside an element that is named as the article send nothing up:
+        an article may hold any number of them.
+        """
         n = len(parents)
         own = [self.score(look) for look in looks]  # odds from the element and everything below it
         to_parent = [1.0] * n
+        named = [False] * n  # whether an element above is named as the article
+        for i in range(1, n):
+            named[i] = named[parents[i]] or looks[parents[i]][1] == 2
         from_0, from_1 = self.down
         for i in range(n - 1, 0, -1):
+            if looks[i][1] == 1 and named[i]:
+                continue
             odds = own[i]
             to_parent[i] = (1 - from_1 + from_1 * odds) / (1 - from_0 + from_0 * odds)
             own[parents[i]] = min(max(own[parents[i]] * to_parent[i], 1e-100), 1e100)
@@ -182,7 +191,14 @@ def train(pages: list[str]) -> ContentModel:
 
     Asides also occur inside articles, and readers' comments read like
     articles.  So each page is learnt a second time with an aside in its
-    article that holds a copy of the article's elements.
+    article that holds copies of the article's elements.
+
+    Lists, tables and links are as much a part of an article as paragraphs,
+    though many templates have them in menus alone.  So a page is learnt once
+    more with what lies outside its article, but isn't named as an aside,
+    copied into it as content.  Both kinds of copies are made once for every
+    time that the original was learnt, so such looks speak for neither side,
+    and names and the place in the tree decide.
     """
     model = ContentModel()
     for html in pages:
@@ -192,10 +208,12 @@ def train(pages: list[str]) -> ContentModel:
             continue
         model.learn(page.parents, looks, states)
         top = states.index(1)
-        inside = [i for i in range(top + 1, len(states)) if states[i] and page.parents[i] == top]
+        inside = [i for i in range(top + 1, len(states)) if states[i] and page.parents[i] == top] * 3
         n = len(states)
         model.learn([*page.parents, top, *[n] * len(inside)], [*looks, ("box", 1, 0, False), *(looks[i] for i in inside)],
                     [*states, 0, *[0] * len(inside)])
+        outside = [look for look, state in zip(looks, states) if not state and look[1] != 1] * 3
+        model.learn([*page.parents, *[top] * len(outside)], [*looks, *outside], [*states, *[1] * len(outside)])
     return model.finish()
 
 
