@@ -107,14 +107,15 @@ def test_of_equal_texts_without_id_one_stays(spark):
     assert removed == {(None, 0): 4, (None, len(long)): 2, (1, len(long)): 1, (2, 0): 1}
 
 
-def test_packing_keeps_every_piece_and_leaves_no_gap(docs, rows):
+@pytest.mark.parametrize("capacity", [256, 32_768])
+def test_packing_keeps_every_piece_and_leaves_no_gap(docs, rows, capacity):
     tokenizer = Tokenizer.from_file(WORDS)
     want = set()
     for name, text, *_ in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        want |= {(name, p, s, len(ids[s:s + 256]), zlib.crc32(ids[s:s + 256].tobytes()))
-                 for p, s in enumerate(range(0, len(ids), 256))}
-    got = packing.pack_documents(docs, WORDS, capacity=256).collect()
+        want |= {(name, p, s, len(ids[s:s + capacity]), zlib.crc32(ids[s:s + capacity].tobytes()))
+                 for p, s in enumerate(range(0, len(ids), capacity))}
+    got = packing.pack_documents(docs, WORDS, capacity=capacity).collect()
     assert {tuple(r[:5]) for r in got} == want and len(got) == len(want)
     sequences = defaultdict(list)
     for r in got:
@@ -122,7 +123,7 @@ def test_packing_keeps_every_piece_and_leaves_no_gap(docs, rows):
     for slots in sequences.values():
         slots.sort()
         assert [s[0] for s in slots] == [sum(n for _, n in slots[:i]) for i in range(len(slots))]
-        assert sum(n for _, n in slots) <= 256
+        assert sum(n for _, n in slots) <= capacity
 
 
 def test_token_file_round_trip(spark, docs, rows):

@@ -104,14 +104,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     before = per_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     histogram = {r.length: r.n for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = plan(histogram, capacity)
-    keys = runs[:, 0] * (1 << 50) + runs[:, 1]
+    rank_bits = 62 - capacity.bit_length()  # what a length leaves of a number for the rank: 2^50 pieces at 2048 ids
+    keys = (runs[:, 0] << rank_bits) + runs[:, 1]
     order = np.argsort(keys)
     keys, runs = keys[order], runs[order]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
-            run = runs[np.searchsorted(keys, length * (1 << 50) + rank, side="right") - 1]
+            run = runs[np.searchsorted(keys, (length << rank_bits) + rank, side="right") - 1]
             nth = rank - run[:, 1]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:5], pa.array(run[:, 2] + nth // run[:, 4]),
