@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ from topiclens.sources import stoplist, tokens
 from topiclens.sources.tables import read_table
 from topiclens.streaming import metadata as metadata_stream
 from topiclens.streaming import mixtures as mixture_stream
+from topiclens.streaming import profiles as profile_stream
 from topiclens.streaming import tokens as token_stream
 from topiclens.streaming.common import run, write_batch
 from topiclens.streaming.keyed import article_bucket, merge_batch, read_keyed
@@ -99,6 +101,42 @@ def test_an_article_split_over_batches_gets_the_mixture_of_all_its_terms(spark,
     assert spark.read.parquet(f"{base}/quarantine").count() == malformed
 
 
+def test_profiles_follow_tokens_and_metadata_in_any_order(spark, data_root):
+    base = scratch()
+    corpus = Corpus(spark, str(data_root / "sf0.001"))
+    paths = jobs.StagePaths(f"{base}/chain")
+    bags = jobs.clean_corpus_to_bags(corpus.token_lines, corpus.stop_list, paths)
+    jobs.build_topic_features(bags, paths, min_df=2)
+    jobs.train_topic_models(spark, paths, ks=(4,), max_iter=20).collect()
+    model, vocabulary = PipelineModel.load(paths.model(4)), spark.read.parquet(paths.vocabulary)
+    lines = read_table(spark, str(data_root / "sf0.001"), "source_lines")
+    moved = corpus.metadata.orderBy("text_id").first()
+    # Made up for this test: a later line that moves one article to another country and month.
+    later = spark.createDataFrame([("zz", 1, f"{moved.text_id}\t5\t15-03-09\tXX\tsite\turl\ttitle")],
+                                  "shard string, line_no bigint, line string")
+    halves = [corpus.token_lines.where(F.col("seq") % 2 == half) for half in (0, 1)]
+    for tokens_now, lines_now in ((halves[0], lines.limit(0)), (halves[1].limit(0), lines), (halves[1], later)):
+        tokens_now.write.mode("append").parquet(f"{base}/tokens")
+        lines_now.write.mode("append").parquet(f"{base}/lines")
+        for query in profile_stream.start_topic_profiles(
+                spark, f"{base}/tokens", f"{base}/lines", corpus.stop_list, vocabulary, model, 4, f"{base}/table",
+                f"{base}/quarantine", f"{base}/ck"):
+            run(query)
+    got = {(r.country, r.month_start): r for r in profile_stream.read_topic_profiles(spark, f"{base}/table", 4).collect()}
+    everyone = corpus.filtered_tokens.select("text_id").distinct().join(bags, "text_id", "left").withColumn(
+        "lemmas", F.coalesce("lemmas", F.array().cast("array<string>")))
+    metadata = metadata_source.article_metadata(lines.union(later.select(lines.columns)))
+    want = {}
+    for r in topics.infer_topics(model, everyone).join(metadata, "text_id").collect():
+        want.setdefault((r.country, r.pub_date.replace(day=1)), []).append(r.topics)
+    assert ("XX", date(2015, 3, 1)) in want
+    assert {key: r.articles for key, r in got.items()} == {key: len(rows) for key, rows in want.items()}
+    for key, rows in want.items():
+        assert got[key].zero_articles == sum(not any(r) for r in rows)
+        for i in range(4):
+            assert got[key][f"topic{i}"] == pytest.approx(sum(r[i] for r in rows) / len(rows), abs=1e-6)
+
+
 def test_keyed_table_holds_one_row_per_key_after_each_batch(spark):
     table, schema = f"{scratch()}/t", "text_id bigint, v string"
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +70,30 @@ def merge_batch(changes: DataFrame, table: str, batch_id: int, keys: list[str],
     owners = _owners(spark, lists[max(lists)]) if lists else {}
     kept = _read(spark, table, {b: v for b, v in owners.items() if b in touched}, schema)
     merged = kept.join(new.select(*keys), keys, "left_anti").withColumn("bucket", bucket).unionByName(new)
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/data/{batch_id}")
-    owners |= dict.fromkeys(touched, batch_id)
+    _finish(merged, table, batch_id, owners | dict.fromkeys(touched, batch_id))
+
+
+def summarise_batch(spark: SparkSession, source: str, source_schema: str, bucket: Column,
+                    summary: Callable[[DataFrame], DataFrame], table: str, batch_id: int) -> None:
+    """Bring ``table``, which sums up each bucket of the keyed table ``source``, up to date with a batch.
+
+    ``summary`` gets the rows of the buckets that the batch changed, with
+    their ``bucket``, and returns what to store for each of them.  The buckets
+    are summed anew, so a replaced row leaves nothing behind.
+    """
+    done, lists = _lists(spark, source), _lists(spark, table)
+    if batch_id in lists or batch_id not in done:
+        return
+    changed = {b: v for b, v in _owners(spark, done[batch_id]).items() if v == batch_id}
+    owners = _owners(spark, lists[max(lists)]) if lists else {}
+    rows = _read(spark, source, changed, source_schema).withColumn("bucket", bucket)
+    _finish(summary(rows), table, batch_id, owners | changed)
+
+
+def _finish(rows: DataFrame, table: str, batch_id: int, owners: dict[int, int]) -> None:
+    """Write the buckets of a batch and then the list that makes them part of the table."""
+    spark = rows.sparkSession
+    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/data/{batch_id}")
     fs, unfinished = file_system(spark, f"{table}/lists/{batch_id}.unfinished")
     out = fs.create(unfinished, True)
     out.write(json.dumps(owners).encode())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topiclens.plans.models import path_exists
 from topiclens.sources import metadata as metadata_source
@@ -17,17 +17,35 @@ POSITION_AND_VALUES = ["shard", "line_no", "n_words", "pub_date", "country", "we
 
 
 def header_set(spark: SparkSession, landing: str, table: str, header_rows: int = 3) -> DataFrame:
-    """The first ``header_rows`` lines of the stream, fixed on the first start and kept with the table.
+    """The first ``header_rows`` lines of the stream, fixed once lines have arrived and kept with the table.
 
     Stored beside the table so every restart filters the same header set.
+    It is empty, and not stored, while the landing folder holds no lines.
     """
     path = f"{table.rstrip('/')}/_header"
     if not path_exists(spark, path):
         first = spark.read.schema("shard string, line_no bigint, line string").parquet(landing)
+        if first.isEmpty():
+            return spark.createDataFrame([], "line string")
         metadata_source.header_lines(first, header_rows).write.parquet(path)
     return spark.read.schema("line string").parquet(path)
 
 
+def arriving_lines(spark: SparkSession, landing: str, table: str, header_rows: int = 3) -> DataFrame:
+    """The lines of the stream without headers, split into fields and checked."""
+    headers = F.broadcast(header_set(spark, landing, table, header_rows))
+    return metadata_source.checked_lines(file_stream(spark, landing, "source_lines").join(headers, "line", "left_anti"))
+
+
+def set_lines_aside(checked: DataFrame, quarantine_table: str, checkpoint: str) -> DataStreamWriter:
+    """Writes malformed lines to the quarantine table."""
+    malformed = checked.where(F.col("reason").isNotNull()).select(
+        F.lit("source_lines").alias("input"), "shard", "line_no", "reason", "line")
+    return (malformed.writeStream.outputMode("append")
+            .foreachBatch(lambda batch, batch_id: write_batch(batch, quarantine_table, batch_id))
+            .option("checkpointLocation", checkpoint))
+
+
 def start_article_metadata(spark: SparkSession, landing: str, table: str, quarantine_table: str,
                            checkpoint: str, header_rows: int = 3,
                            available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
@@ -37,9 +55,7 @@ def start_article_metadata(spark: SparkSession, landing: str, table: str, quaran
     position); each batch puts the ids it changed into the keyed table.  Malformed lines go to
     a quarantine table through a second query on the same files.
     """
-    headers = F.broadcast(header_set(spark, landing, table, header_rows))
-    lines = file_stream(spark, landing, "source_lines").join(headers, "line", "left_anti")
-    checked = metadata_source.checked_lines(lines)
+    checked = arriving_lines(spark, landing, table, header_rows)
     valid = checked.where(F.col("reason").isNull()).select(
         F.get("f", 0).cast("bigint").alias("text_id"), "shard", "line_no",
         F.get("f", 1).cast("bigint").alias("n_words"), "pub_date",
@@ -52,11 +68,7 @@ def start_article_metadata(spark: SparkSession, landing: str, table: str, quaran
                .foreachBatch(lambda batch, batch_id: merge_batch(
                    batch, table, batch_id, ["text_id"], article_bucket(), METADATA_SCHEMA))
                .option("checkpointLocation", f"{checkpoint}/upserts"))
-    malformed = checked.where(F.col("reason").isNotNull()).select(
-        F.lit("source_lines").alias("input"), "shard", "line_no", "reason", "line")
-    rejects = (malformed.writeStream.outputMode("append")
-               .foreachBatch(lambda batch, batch_id: write_batch(batch, quarantine_table, batch_id))
-               .option("checkpointLocation", f"{checkpoint}/quarantine"))
+    rejects = set_lines_aside(checked, quarantine_table, f"{checkpoint}/quarantine")
     if available_now:
         upserts, rejects = upserts.trigger(availableNow=True), rejects.trigger(availableNow=True)
     return upserts.start(), rejects.start()
