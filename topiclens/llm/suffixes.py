@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topiclens.llm.tables import slices, texts
+from topiclens.llm.tables import slices, staged, texts
 
 #: Bytes hashed at an anchor.
 GRAM = 16
@@ -304,9 +304,9 @@ def repeated_spans(around: DataFrame, length: int) -> DataFrame:
 def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """The spans of bytes to remove, for the digest (tie) of each document that has any."""
     keyed = _keyed(docs)
-    around = surroundings(keyed, repeated_places(keyed, length), length)
-    return (repeated_spans(around, length).groupBy("tie")
-            .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    around = surroundings(keyed, staged(repeated_places(keyed, length), "places"), length)
+    return staged(repeated_spans(around, length).groupBy("tie")
+                  .agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
 
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:

@@ -9,10 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topiclens.plans.models import file_system
 from topiclens.session import new_scratch_dir
 
 #: Characters that end a word: blank, tab, newline, vertical tab, form feed, return.
 WORD_BREAKS = " \t\n\x0b\x0c\r"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,9 +27,36 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, so a lost executor costs one task and not the
     whole history, and gives Catalyst the table's size for its joins.
     """
-    path = new_scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, new_scratch_dir(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write and reread a table; the shuffle files it came from are deleted, as nothing reads them again."""
+    spark = df.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class RoundTables:
+    """Stage tables that only one round of a loop needs."""
+
+    def __init__(self) -> None:
+        self.paths: list[str] = []
+
+    def staged(self, df: DataFrame, name: str) -> DataFrame:
+        self.paths.append(new_scratch_dir(df.sparkSession, name))
+        return _written(df, self.paths[-1])
+
+    def drop(self, spark: SparkSession) -> None:
+        for path in self.paths:
+            fs, folder = file_system(spark, path)
+            fs.delete(folder, True)
+        self.paths = []
 
 
 def texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
