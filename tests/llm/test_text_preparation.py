@@ -1,6 +1,7 @@
 """Each operator against a plain computation over small made-up rows, odd ones included."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -180,6 +181,26 @@ def test_near_copies_equal_all_pairs(docs, rows):
         i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_near_copies_of_long_texts_equal_all_pairs(spark):
+    draw = np.random.default_rng(3)
+    passage = " ".join(f"shared{i}" for i in range(30))
+    rows = []
+    for size in (1100, 2100, 5000):
+        words = [f"w{i}" for i in draw.integers(0, 10**6, size)]
+        for changed in (0, 0.01, 0.02, 0.022, 0.024, 0.03, 0.5):  # five words around each change differ
+            other = [f"x{i}" if draw.random() < changed else w for i, w in enumerate(words)]
+            rows.append((len(rows), " ".join(other[:int(size * draw.uniform(0.95, 1))]) + " " + passage))
+    sets = {i: {tuple(w[j:j + 5]) for j in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in rows)}
+    parent = {i: i for i in sets}
+    for a, b in itertools.combinations(sets, 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((parent[a], parent[b]))
+            parent = {i: low if p == high else p for i, p in parent.items()}
+    got = shingles.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == parent
+    assert 3 < len(set(parent.values())) < len(parent)
+
+
 def test_near_copies_are_found_in_a_table_joined_to_itself(spark):
     r, texts = random.Random(8), []
     for i in range(30):

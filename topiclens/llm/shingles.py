@@ -10,7 +10,7 @@ both (their prefixes), so only documents that meet there are compared.
   which then leave.  What is already connected needs no comparison, so large
   groups of copies take few, and everything else gets one.
 * A pair is compared shingle by shingle only if the parities of both sets
-  allow enough similarity.
+  allow enough similarity; large sets have a second, wider sketch for that.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.llm.components import components
-from topiclens.llm.tables import WORD_BREAKS, slices, staged, texts
+from topiclens.llm.tables import WORD_BREAKS, RoundTables, slices, staged, texts
 
 WORDS = 5
 PERCENT = 80
@@ -169,8 +169,7 @@ def prefixes(docs: DataFrame) -> DataFrame:
                     first.append(rare[:n].view(np.int64))
                 else:
                     first.append(s[:n].view(np.int64))
-                odd = np.bincount((s >> np.uint64(32)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
-                parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                parities.append(parity(s, PARITY_BITS))
                 digests.append((_mix(s).sum(dtype=np.uint64), _mix(s ^ _PLACE[0]).sum(dtype=np.uint64)))
             low, high = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64).T
             yield pa.RecordBatch.from_arrays(
@@ -183,26 +182,57 @@ def prefixes(docs: DataFrame) -> DataFrame:
                                 "prefix array<bigint>")
 
 
+def parity(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` classes of shingles, whether the set holds an odd number of them, as 64-bit integers."""
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % bits, minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The whole shingle sets of the documents that are to be compared."""
+    """The whole shingle sets of the documents that are to be compared, and a parity bit for each shingle of large ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _each_set(batches):
+            wide = [parity(s, 1 << (len(s) - 1).bit_length()) if len(s) > PARITY_BITS else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "shingles"])
+                [part.column("doc_id"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                 pa.array(wide, pa.list_(pa.int64()))],
+                names=["doc_id", "shingles", "wide"])
+
+    return docs.join(ids, "doc_id", "left_semi").mapInArrow(
+        run, "doc_id long, shingles array<bigint>, wide array<bigint>")
+
 
-    return docs.join(ids, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles array<bigint>")
+def _differing(p: str, q: str) -> Column:
+    """In how many bits two wide sketches differ, the larger one folded to the size of the other."""
+    p, q = F.col(p), F.col(q)
+    size = F.least(F.size(p), F.size(q))
 
+    def bits(i: Column) -> Column:
+        folded = [F.when(F.size(s) > size, F.get(s, i + size)).otherwise(F.lit(0).cast("long")) for s in (p, q)]
+        return F.bit_count(F.get(p, i).bitwiseXOR(F.get(q, i)).bitwiseXOR(folded[0]).bitwiseXOR(folded[1]))
 
-def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    sets = staged(_whole_sets(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))), "sets")
+    return F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), lambda total, i: total + bits(i))
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, tables: RoundTables) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough; ``most`` is how many shingles they may differ in."""
+    sets = tables.staged(_whole_sets(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))), "sets")
+    wide = sets.where("wide IS NOT NULL")
+    large = (pairs.where("large").join(wide.select(F.col("doc_id").alias("b"), F.col("wide").alias("q")), "b")
+             .join(wide.select(F.col("doc_id").alias("a"), F.col("wide").alias("p")), "a")
+             .where(_differing("p", "q") <= F.col("most")).select("a", "b"))
+    pairs = tables.staged(pairs.where("NOT large").select("a", "b").union(large), "near")
     both = F.size(F.array_intersect("x", "y"))
     return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .where(100 * both >= PERCENT * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
+def _most_differing(n: str, m: str) -> Column:
+    """In how many shingles sets of these sizes can differ and still be similar enough."""
+    return F.floor((F.col(n) + F.col(m)) * (100 - PERCENT) / (100 + PERCENT))
+
+
 def _may_link(n: str, parity: str, m: str, other: str) -> Column:
     """Whether sets of these sizes and parities can be similar enough; false only if they can't."""
     n, m = F.col(n), F.col(m)
@@ -218,7 +248,7 @@ def _connected(docs: DataFrame, rows: DataFrame) -> DataFrame:
     components, which are through once each has met the others.
     """
     rows = rows.withColumn("component", F.col("doc_id"))
-    parts, turn = None, 0
+    parts, turn, tables = None, 0, RoundTables()
     while parts is None or not rows.isEmpty():
         order = [F.xxhash64("doc_id", F.lit(turn)), "doc_id", "n_shingles", F.xxhash64("parity")]
         if turn and turn % 2 == 0:
@@ -230,18 +260,22 @@ def _connected(docs: DataFrame, rows: DataFrame) -> DataFrame:
         pivots = ranked.where(F.col("rank") <= n_pivots).select(
             "bucket", F.col("doc_id").alias("pivot"), F.col("n_shingles").alias("m"), F.col("parity").alias("other"),
             F.col("component").alias("its"))
-        pairs = staged(rows.join(pivots, "bucket").where("component <> its")
-                       .where(_may_link("n_shingles", "parity", "m", "other"))
-                       .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
-                       .distinct(), "pairs")
-        links = _linked(docs, pairs)
+        pairs = tables.staged(rows.join(pivots, "bucket").where("component <> its")
+                              .where(_may_link("n_shingles", "parity", "m", "other"))
+                              .groupBy(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
+                              .agg(F.min(F.least("n_shingles", "m") > PARITY_BITS).alias("large"),
+                                   F.max(_most_differing("n_shingles", "m")).alias("most")), "pairs")
+        links = _linked(docs, pairs, tables)
         parts = components(links if parts is None else links.union(parts))
         left = (ranked.where(F.col("rank") > n_pivots).select("bucket", "doc_id", "n_shingles", "parity")
                 .join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                 .withColumn("component", F.coalesce("component", "doc_id")))
         spread = (left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low <> high").select("bucket"))
-        rows, turn = staged(left.join(spread, "bucket", "left_semi"), "buckets"), turn + 1
+        following = RoundTables()
+        rows, turn = following.staged(left.join(spread, "bucket", "left_semi"), "buckets"), turn + 1
+        tables.drop(docs.sparkSession)
+        tables = following
     return parts
 
 
