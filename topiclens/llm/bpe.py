@@ -19,6 +19,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,10 @@ from topiclens.llm.tables import WORD_BREAKS, texts
 
 #: After so many fragments a worker starts a new cache and keeps the one before it to take from.
 CACHED_FRAGMENTS = 750_000
+#: Longer fragments hardly ever come again, and would take the cache's memory.
+LONGEST_CACHED = 64
+#: Fragments that stay in a worker between tasks.
+KEPT_FRAGMENTS = 50_000
 PRINTABLE = "".join(map(chr, range(33, 127)))
 MARKS = "".join(c for c in PRINTABLE if not c.isalnum())
 #: Letters up to the end of the extended Latin block that are one letter in lower case too.
@@ -68,7 +73,8 @@ class FragmentIds(dict):
             parts = self.encoder.cut(fragment)
             ids = (b"".join(map(self.__getitem__, parts)) if len(parts) > 1
                    else self.encoder.encode_part(fragment))
-        self[fragment] = ids
+        if len(fragment) <= LONGEST_CACHED:
+            self[fragment] = ids
         return ids
 
 
@@ -120,6 +126,12 @@ class FragmentEncoder:
             self.known = FragmentIds(self, dict(self.known))
         return b"".join(map(self.known.__getitem__, self.split(text)))
 
+    def rest(self) -> None:
+        """Free the memory at the end of a task, but for the fragments met first, which are mostly the frequent ones."""
+        first = dict(islice(self.known.items(), KEPT_FRAGMENTS))
+        self.known = FragmentIds(self, {})
+        self.known.update(first)
+
     def encode_part(self, part: str) -> bytes:
         """The ids of a text without certain cuts; a single word goes straight to the merges."""
         if not self.single_word(part):
@@ -138,7 +150,7 @@ class FragmentEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> FragmentEncoder:
-    """One encoder per worker process, kept from task to task with what it has learnt."""
+    """One encoder per worker process, kept from task to task with the commonest fragments."""
     return FragmentEncoder(path)
 
 
@@ -162,5 +174,6 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_digests), pa.array(text_digests)],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        bpe.rest()
 
     return texts(docs).mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

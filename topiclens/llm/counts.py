@@ -78,6 +78,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, limit: i
             yield pa.RecordBatch.from_arrays(
                 [batch.column("content"), pa.array([version] * len(counts)), counts],
                 names=["content", "tokenizer", "n_tokens"])
+        if tokenizer_path.endswith(".json"):
+            encoder(tokenizer_path).rest()
 
     stored = read_cache(spark, cache_path).where(F.col("tokenizer") == version)
     distinct = rows.groupBy("content").agg(F.any_value("text_form").alias("text"))

@@ -41,6 +41,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
+        bpe.rest()
 
     whole, small = pa.int64(), pa.int32()
     schema = pa.schema([("doc_id", whole), ("piece", small), ("start", whole), ("length", whole),

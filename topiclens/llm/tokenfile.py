@@ -120,6 +120,7 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, path: str, end_id: in
                     names, ends, held, total, segment = [], [], [], 0, segment + 1
         if names:
             yield close()
+        bpe.rest()
 
     schema = pa.schema([("shard", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()),
                         ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("codes", pa.binary())])
