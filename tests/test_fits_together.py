@@ -1,4 +1,4 @@
-"""Fits that don't depend on each other run at the same time."""
+"""Fits that don't depend on each other run at the same time, on partitions that don't multiply with the corpus."""
 
 import threading
 
@@ -48,3 +48,9 @@ def test_models_of_all_topic_counts_are_fitted_together(spark, meeting, tmp_path
     terms = jobs.train_topic_models(spark, paths, ks=(2, 3), max_iter=5).collect()
     assert {(r.k, r.topic) for r in terms} == {(2, 0), (2, 1), (3, 0), (3, 1), (3, 2)}
     assert all(models.is_saved(spark, paths.model(k)) for k in (2, 3))
+
+
+def test_training_partitions_hardly_grow_with_the_corpus():
+    assert [topics.training_partitions(n) for n in (0, 1, 1000, 2500)] == [1, 1, 1, 3]
+    assert topics.training_partitions(12_000) == topics.training_partitions(750_000) == 12
+    assert topics.training_partitions(5_000_000) == 50
