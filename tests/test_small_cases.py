@@ -236,3 +236,12 @@ def test_attach_text_is_the_same_with_or_without_a_bound(spark):
     assert results[0] == results[1] == results[2] == [
         (1, datetime.date(2015, 1, 2), "first"), (1, datetime.date(2015, 1, 2), "first again"),
         (2, datetime.date(2015, 1, 3), "second")]
+
+
+def test_collection_month_matches_each_shard_name_once(spark):
+    from topiclens.functions.shards import shard_month_start
+    names = ["wlp/10-01-us/part-00000.txt", "wlp/16-12-gb.txt", "wlp/10-13-us/a.txt", "wlp/1-01-us/a.txt", "10-01-us/a", "", None]
+    df = spark.createDataFrame([(n,) for n in names], "shard string").select(shard_month_start("shard").alias("month"))
+    assert [str(r.month) for r in df.collect()] == ["2010-01-01", "2016-12-01", "None", "None", "None", "None", "None"]
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_extract(") == 1

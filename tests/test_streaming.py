@@ -150,3 +150,11 @@ def test_keyed_table_holds_one_row_per_key_after_each_batch(spark):
     assert merge(1, (2, "again"),) == [(1, "a"), (2, "B"), (3, None), (10**11, "c")]  # a finished batch changes nothing
     rewritten = [p.name for p in Path(table, "data", "1").iterdir() if p.name.startswith("bucket=")]
     assert len(rewritten) == 1  # the block of ids 0 to 4095 alone
+
+
+def test_a_batch_without_rows_writes_no_buckets(spark):
+    table, schema = f"{scratch()}/table", "text_id bigint, n bigint"
+    for batch_id, rows in enumerate([[], [(1, 1)], []]):
+        merge_batch(spark.createDataFrame(rows, schema), table, batch_id, ["text_id"], article_bucket(), schema)
+    assert [tuple(r) for r in read_keyed(spark, table, schema).collect()] == [(1, 1)]
+    assert [p.name for p in Path(table, "data").iterdir()] == ["1"]

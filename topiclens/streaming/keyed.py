@@ -68,6 +68,8 @@ def merge_batch(changes: DataFrame, table: str, batch_id: int, keys: list[str],
     new = spark.read.schema(f"{schema}, bucket int").parquet(arrived)
     touched = [r.bucket for r in new.select("bucket").distinct().collect()]  # BUCKETS rows at most
     owners = _owners(spark, lists[max(lists)]) if lists else {}
+    if not touched:
+        return _list(spark, table, batch_id, owners)
     kept = _read(spark, table, {b: v for b, v in owners.items() if b in touched}, schema)
     merged = kept.join(new.select(*keys), keys, "left_anti").withColumn("bucket", bucket).unionByName(new)
     _finish(merged, table, batch_id, owners | dict.fromkeys(touched, batch_id))
@@ -86,14 +88,20 @@ def summarise_batch(spark: SparkSession, source: str, source_schema: str, bucket
         return
     changed = {b: v for b, v in _owners(spark, done[batch_id]).items() if v == batch_id}
     owners = _owners(spark, lists[max(lists)]) if lists else {}
+    if not changed:
+        return _list(spark, table, batch_id, owners)
     rows = _read(spark, source, changed, source_schema).withColumn("bucket", bucket)
     _finish(summary(rows), table, batch_id, owners | changed)
 
 
 def _finish(rows: DataFrame, table: str, batch_id: int, owners: dict[int, int]) -> None:
     """Write the buckets of a batch and then the list that makes them part of the table."""
-    spark = rows.sparkSession
-    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/data/{batch_id}")
+    rows.repartition(BUCKETS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/data/{batch_id}")
+    _list(rows.sparkSession, table, batch_id, owners)
+
+
+def _list(spark: SparkSession, table: str, batch_id: int, owners: dict[int, int]) -> None:
+    """Finish a batch by storing which one wrote each bucket last."""
     fs, unfinished = file_system(spark, f"{table}/lists/{batch_id}.unfinished")
     out = fs.create(unfinished, True)
     out.write(json.dumps(owners).encode())
