@@ -3,9 +3,11 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from topiclens.llm import compression, infill, phrases
@@ -139,3 +141,14 @@ def test_documents_stay_good_where_labels_teach_nothing(spark, labels):
     known = spark.createDataFrame(labels, "doc_id long, quality int")
     assert [x.predicted for x in compression.classify(table(spark, rows), known).collect()] == [1] * 4
     assert compression.classify(table(spark, []), known).count() == 0
+
+
+def test_a_shard_of_text_needs_little_memory():
+    numbers = np.random.default_rng(0).integers(0, 50_000, phrases.SHARD_BYTES // 6)
+    text = pa.array([" ".join(map(str, numbers))])
+    tracemalloc.start()
+    codes, _ = phrases.numbered_words(text)
+    list(phrases.WordIndex(codes, phrases.LONGEST).phrases(phrases.LONGEST))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
