@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -337,9 +338,6 @@ def test_empty_tables(spark):
 
 
 def test_scoring_for_toxicity_needs_little_memory_at_once():
-    import tracemalloc
-
-    from topiclens.llm import toxicity
     tracemalloc.start()
     toxicity.score_texts([b"some words " * (toxicity.SLICE_BYTES // 11)], np.zeros(toxicity.BUCKETS + 1))
     peak = tracemalloc.get_traced_memory()[1]
