@@ -166,6 +166,18 @@ def test_cuts_and_a_full_cache_change_no_ids(monkeypatch, path):
     assert encoder.known.older
 
 
+def test_a_word_with_an_accent_ends_its_fragment():
+    encoder = bpe.FragmentEncoder(BYTES)
+    assert encoder.split("caf\u00e9 noir \u00e9t\u00e9 chaud") == ["caf\u00e9", " noir", " \u00e9t\u00e9", " chaud"]
+
+
+def test_a_task_leaves_no_fragments_in_memory():
+    encoder = bpe.FragmentEncoder(WORDS)
+    encoder.encode("some words, and a few more")
+    encoder.rest()
+    assert not encoder.known and not encoder.known.older
+
+
 def test_near_copies_equal_all_pairs(docs, rows):
     sets = {}
     for name, text, *_ in rows:

@@ -19,7 +19,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,12 +29,11 @@ from topiclens.llm.tables import WORD_BREAKS, texts
 CACHED_FRAGMENTS = 750_000
 #: Longer fragments hardly ever come again, and would take the cache's memory.
 LONGEST_CACHED = 64
-#: Fragments that stay in a worker between tasks.
-KEPT_FRAGMENTS = 50_000
 PRINTABLE = "".join(map(chr, range(33, 127)))
 MARKS = "".join(c for c in PRINTABLE if not c.isalnum())
 #: Letters up to the end of the extended Latin block that are one letter in lower case too.
 LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1)
+ACCENTED = "".join(c for c in LETTERS if not c.isascii())
 
 
 def byte_symbols() -> dict[str, int]:
@@ -70,9 +68,11 @@ class FragmentIds(dict):
     def __missing__(self, fragment: str) -> bytes:
         ids = self.older.get(fragment)
         if ids is None:
-            parts = self.encoder.cut(fragment)
-            ids = (b"".join(map(self.__getitem__, parts)) if len(parts) > 1
-                   else self.encoder.encode_part(fragment))
+            if self.encoder.single_word(fragment):
+                ids = self.encoder.encode_word(fragment)
+            else:
+                parts = self.encoder.cut(fragment)
+                ids = b"".join(map(self.__getitem__, parts)) if len(parts) > 1 else self.encoder.encode_whole(fragment)
         if len(fragment) <= LONGEST_CACHED:
             self[fragment] = ids
         return ids
@@ -104,7 +104,7 @@ class FragmentEncoder:
             self.split = str.split
         else:
             blank, other = f"[{WORD_BREAKS}]", f"[^{WORD_BREAKS}]"
-            ends = re.escape(certain_ends(tokens, PRINTABLE, WORD_BREAKS))
+            ends = re.escape(certain_ends(tokens, PRINTABLE + ACCENTED, WORD_BREAKS))
             word = f"{blank}*{other}+"
             # A word goes on behind white space that no certain cut precedes.
             self.split = re.compile(f"{word}(?:(?<![{ends}]){blank}+{other}+)*|{blank}+" if ends else "(?s:.+)").findall
@@ -127,16 +127,13 @@ class FragmentEncoder:
         return b"".join(map(self.known.__getitem__, self.split(text)))
 
     def rest(self) -> None:
-        """Free the memory at the end of a task, but for the fragments met first, which are mostly the frequent ones."""
-        first = dict(islice(self.known.items(), KEPT_FRAGMENTS))
+        """Free the memory at the end of a task; even a few fragments left would hold on to much of it."""
         self.known = FragmentIds(self, {})
-        self.known.update(first)
 
-    def encode_part(self, part: str) -> bytes:
-        """The ids of a text without certain cuts; a single word goes straight to the merges."""
-        if not self.single_word(part):
-            return self.encode_whole(part)
-        word = self.lowered(part).encode().decode("latin-1").translate(self.symbols)
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a single word, which goes straight to the merges."""
+        word = self.lowered(word)
+        word = word.replace(" ", self.symbols[32]) if word.isascii() else word.encode().decode("latin-1").translate(self.symbols)
         return array("I", [token.id for token in self.merge(word)]).tobytes()
 
     def encode_whole(self, text: str) -> bytes:
@@ -150,7 +147,7 @@ class FragmentEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> FragmentEncoder:
-    """One encoder per worker process, kept from task to task with the commonest fragments."""
+    """One encoder per worker process, kept from task to task without its fragments."""
     return FragmentEncoder(path)
 
 
